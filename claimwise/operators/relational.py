@@ -13,15 +13,28 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a derived lookup table may have to be broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
+# Largest planner size estimate (bytes) accepted without counting rows.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (from file sizes; no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check counts at most ``max_rows + 1`` rows.  A larger table is returned
-    unchanged, so the join falls back to a shuffle join (with AQE's skew
-    handling) instead of sending an unbounded table to every executor.
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it is small.
+
+    First the optimizer's size estimate is checked (free; it derives from the
+    sizes of the files read, so it bounds small reference tables).  If that
+    is too large, which happens for tables derived from big inputs, at most
+    ``max_rows + 1`` rows are counted.  A larger table is returned unchanged,
+    so the join falls back to a shuffle join (with AQE's skew handling)
+    instead of sending an unbounded table to every executor.
     """
+    if estimated_bytes(df) <= max_bytes:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

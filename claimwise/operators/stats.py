@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,6 +87,21 @@ def vector_column(df: DataFrame, columns: Sequence[str], out: str = "features")
     return VectorAssembler(inputCols=list(columns), outputCol=out, handleInvalid="keep").transform(df)
 
 
+def column_moments(df: DataFrame, columns: Sequence[str]) -> tuple[int, list, list]:
+    """Row count, sample variances and L2 norms (sqrt of sum of squares) of numeric columns.
+
+    One aggregation pass with partial aggregates per task; an empty input
+    gives a count of 0 and null statistics.
+    """
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, c in enumerate(columns):
+        aggs.append(F.var_samp(F.col(c)).alias(f"_v{i}"))
+        aggs.append(F.sqrt(F.sum(F.col(c) * F.col(c))).alias(f"_l{i}"))
+    row = df.agg(*aggs).first()
+    n = row["_n"]
+    return n, [row[f"_v{i}"] for i in range(len(columns))], [row[f"_l{i}"] for i in range(len(columns))]
+
+
 def column_covariance(df: DataFrame, columns: Sequence[str]) -> list[list[float | None]]:
     """Sample covariance matrix (dividing by n - 1) of ``columns`` as nested lists.
 
@@ -96,14 +111,10 @@ def column_covariance(df: DataFrame, columns: Sequence[str]) -> list[list[float
     than two rows give a matrix of None.
     """
     p = len(columns)
-    vec = vector_column(df.select(*columns), columns)
-    summary = vec.select(
-        Summarizer.metrics("variance", "count").summary(F.col("features")).alias("s")
-    ).first()["s"]
-    n = summary["count"]
+    n, var, _ = column_moments(df, columns)
     if n < 2:
         return [[None] * p for _ in range(p)]
-    var = summary["variance"].toArray()
+    vec = vector_column(df.select(*columns), columns)
     corr = Correlation.corr(vec, "features", "pearson").first()[0].toArray()
     sd = [float(v) ** 0.5 for v in var]
     out = []

@@ -16,14 +16,13 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, ElementwiseProduct, StandardScaler, VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwise.functions.codes import section_index
 from claimwise.operators.relational import broadcast_if_small
 from claimwise.operators.sampling import hash_fold
-from claimwise.operators.stats import column_covariance
+from claimwise.operators.stats import column_covariance, column_moments
 
 PROVIDER = ["rend_npi", "rend_taxonomy_cd_desc"]
 # Sections need more than this many tagged lines to get a matrix column.
@@ -79,12 +78,6 @@ def section_covariance(matrix: DataFrame, sections: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(rows, "sec_a string, sec_b string, cov double")
 
 
-def _column_stats(matrix: DataFrame, columns: Sequence[str]):
-    vec = VectorAssembler(inputCols=list(columns), outputCol="_v").transform(matrix)
-    s = vec.select(Summarizer.metrics("variance", "normL2", "count").summary(F.col("_v")).alias("s")).first()["s"]
-    return s["count"], s["variance"].toArray(), s["normL2"].toArray()
-
-
 def _variance_rows(spark, eig: Sequence[float], total: float, k: int) -> DataFrame:
     rows, cum = [], 0.0
     for i in range(k):
@@ -109,8 +102,8 @@ def non_constant_columns(matrix: DataFrame, sections: Sequence[str]) -> tuple[in
     """Number of rows, and the columns whose sample variance is positive."""
     if not sections:
         return 0, []
-    n, var, _ = _column_stats(matrix, sections)
-    return n, [s for s, v in zip(sections, var) if v > 0]
+    n, var, _ = column_moments(matrix, sections)
+    return n, [s for s, v in zip(sections, var) if v is not None and v > 0]
 
 
 def provider_pca_variance(matrix: DataFrame, sections: Sequence[str]) -> DataFrame:
@@ -142,8 +135,8 @@ def provider_pca_uncentered(matrix: DataFrame, sections: Sequence[str]) -> DataF
     spark = matrix.sparkSession
     if not sections:
         return _variance_rows(spark, [], 0.0, 0)
-    n, _, norm = _column_stats(matrix, sections)
-    keep = [(s, v) for s, v in zip(sections, norm) if v > 0]
+    n, _, norm = column_moments(matrix, sections)
+    keep = [(s, v) for s, v in zip(sections, norm) if v is not None and v > 0]
     k = min(MAX_COMPONENTS, len(keep), n)
     if k < 1 or n < 2:
         return _variance_rows(spark, [], 0.0, 0)
