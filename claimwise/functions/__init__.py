@@ -13,6 +13,7 @@ from claimwise.functions.codes import (
     sex_letter,
 )
 from claimwise.functions.conditions import age_meets, null_or_equal, parse_age_condition
+from claimwise.functions.numbers import exact_mean, round_decimals
 from claimwise.functions.dates import age_elapsed, age_year_boundary, enrollment_variable, months_whole
 
 __all__ = [
@@ -24,12 +25,14 @@ __all__ = [
     "coefficient",
     "dot_to_underscore",
     "enrollment_variable",
+    "exact_mean",
     "hcc_variable",
     "hcc_variable_from_number",
     "months_whole",
     "null_or_equal",
     "parse_age_condition",
     "right_closed_bin",
+    "round_decimals",
     "right_closed_label",
     "section_index",
     "section_number",

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimwise.functions.numbers import round_decimals
+
 # Prefix of a condition-category variable name, e.g. HHS_HCC037_1.
 HCC_PREFIX = "HHS_HCC"
 
@@ -78,7 +80,7 @@ def code_class(c) -> Column:
 
 def coefficient(c, scale: int = 4) -> Column:
     """Coefficient text to a number rounded to ``scale`` decimals; blank or non-numeric gives null."""
-    return F.round(F.trim(_col(c)).try_cast("double"), scale)
+    return round_decimals(F.trim(_col(c)).try_cast("double"), scale)
 
 
 def section_number(seq) -> Column:

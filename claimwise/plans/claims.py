@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimwise.functions.numbers import exact_mean, round_decimals
 from claimwise.operators.relational import broadcast_if_small, grouped_counts, null_profile, top_n_with_ties
 from claimwise.operators.sampling import cluster_sample
 from claimwise.operators.windows import latest_per_key, version_numbers
@@ -60,7 +61,7 @@ def excluded_code_totals(scan: DataFrame) -> DataFrame:
     return rows.groupBy("reason").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("deid_clm_id").alias("claims"),
-        F.round(F.sum("allowed_charge_amt_src"), 2).alias("allowed"),
+        round_decimals(F.sum("allowed_charge_amt_src"), 2).alias("allowed"),
     )
 
 
@@ -69,9 +70,9 @@ def cost_stats(scan: DataFrame) -> DataFrame:
     a = F.col("allowed_charge_amt_src")
     return groupable_lines(scan).groupBy("proc_cd").agg(
         F.count(F.lit(1)).alias("n"),
-        F.round(F.avg(a), 2).alias("mean_allowed"),
-        F.round(F.min(a), 2).alias("min_allowed"),
-        F.round(F.max(a), 2).alias("max_allowed"),
+        exact_mean(a, 2).alias("mean_allowed"),
+        round_decimals(F.min(a), 2).alias("min_allowed"),
+        round_decimals(F.max(a), 2).alias("max_allowed"),
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwise.functions.codes import code_class, section_index, section_number
+from claimwise.functions.numbers import round_decimals
 from claimwise.operators.ranges import first_match, keyed_range_join, last_match, range_join
 from claimwise.operators.relational import broadcast_if_small
 from claimwise.plans.claims import groupable_lines, paid_medical_lines
@@ -144,7 +145,7 @@ def section_volume(tagged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("deid_clm_id").alias("claims"),
         F.countDistinct("rend_npi").alias("providers"),
-        F.round(F.sum("allowed_charge_amt_src"), 2).alias("allowed"),
+        round_decimals(F.sum("allowed_charge_amt_src"), 2).alias("allowed"),
     )
 
 

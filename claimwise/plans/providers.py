@@ -36,7 +36,8 @@ N_FOLDS = 10
 def provider_section_counts(tagged: DataFrame) -> DataFrame:
     """Tagged lines per provider (npi, taxonomy) and section number, with the section name."""
     rows = tagged.filter(F.col("sec_no").isNotNull())
-    return rows.groupBy(*PROVIDER, "sec_no").agg(F.count(F.lit(1)).alias("n"), F.first("section").alias("section"))
+    counts = rows.groupBy(*PROVIDER, "sec_no").agg(F.first("section").alias("section"), F.count(F.lit(1)).alias("n"))
+    return counts.select(*PROVIDER, "sec_no", "section", "n")
 
 
 def well_populated_sections(tagged: DataFrame, min_lines: int = MIN_SECTION_LINES) -> DataFrame:
