@@ -1,4 +1,4 @@
-"""Distributed statistics: exact quantiles, equal-width bins and covariance.
+"""Distributed statistics: exact quantiles, vector moments and covariance.
 
 Exact quantiles avoid gathering a whole group in one task: equal values are
 first collapsed to (value, count) with map-side combining, the distinct
@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,45 +87,59 @@ def vector_column(df: DataFrame, columns: Sequence[str], out: str = "features")
     return VectorAssembler(inputCols=list(columns), outputCol=out, handleInvalid="keep").transform(df)
 
 
-def column_moments(df: DataFrame, columns: Sequence[str]) -> tuple[int, list, list]:
-    """Row count, sample variances and L2 norms (sqrt of sum of squares) of numeric columns.
+def vector_moments(df: DataFrame, vector: str = "features") -> dict:
+    """Row count and per-position mean, sample variance and L2 norm of a vector column.
 
-    One aggregation pass with partial aggregates per task; an empty input
-    gives a count of 0 and null statistics.
+    One aggregation (``Summarizer``) with partial aggregates per task and a
+    tree merge; only vectors of the column's length reach the driver.  An
+    empty input gives a count of 0 and empty lists.
     """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(columns):
-        aggs.append(F.var_samp(F.col(c)).alias(f"_v{i}"))
-        aggs.append(F.sqrt(F.sum(F.col(c) * F.col(c))).alias(f"_l{i}"))
-    row = df.agg(*aggs).first()
-    n = row["_n"]
-    return n, [row[f"_v{i}"] for i in range(len(columns))], [row[f"_l{i}"] for i in range(len(columns))]
-
-
-def column_covariance(df: DataFrame, columns: Sequence[str]) -> list[list[float | None]]:
-    """Sample covariance matrix (dividing by n - 1) of ``columns`` as nested lists.
-
-    Computed on the executors by ``Correlation`` and ``Summarizer`` (tree
-    aggregation of per-partition sums); only the p x p result reaches the
-    driver.  Constant columns have covariance 0 with every column.  Fewer
-    than two rows give a matrix of None.
+    empty = {"n": 0, "mean": [], "variance": [], "norm": []}
+    summary = Summarizer.metrics("count", "mean", "variance", "normL2").summary(F.col(vector)).alias("s")
+    try:
+        row = df.select(summary).first()["s"]
+    except Exception as err:
+        # The summarizer refuses to finish over no rows.
+        if "Nothing has been added" in str(err):
+            return empty
+        raise
+    if row is None or row["count"] == 0:
+        return empty
+    return {
+        "n": int(row["count"]),
+        "mean": [float(x) for x in row["mean"].toArray()],
+        "variance": [float(x) for x in row["variance"].toArray()],
+        "norm": [float(x) for x in row["normL2"].toArray()],
+    }
+
+
+def vector_covariance(df: DataFrame, vector: str = "features") -> list[list[float | None]]:
+    """Sample covariance matrix (dividing by n - 1) of the positions of a vector column.
+
+    Pearson correlations (``Correlation``, a distributed aggregation) are
+    scaled by the standard deviations.  Constant positions have covariance 0
+    with every other position.  Fewer than two rows give a matrix of None.
     """
-    p = len(columns)
-    n, var, _ = column_moments(df, columns)
-    if n < 2:
+    m = vector_moments(df, vector)
+    p = len(m["variance"])
+    if m["n"] < 2:
         return [[None] * p for _ in range(p)]
-    vec = vector_column(df.select(*columns), columns)
-    corr = Correlation.corr(vec, "features", "pearson").first()[0].toArray()
-    sd = [float(v) ** 0.5 for v in var]
+    corr = Correlation.corr(df.select(vector), vector, "pearson").first()[0].toArray()
+    sd = [v ** 0.5 for v in m["variance"]]
     out = []
     for i in range(p):
         row = []
         for j in range(p):
             if i == j:
-                row.append(float(var[i]))
+                row.append(m["variance"][i])
             elif sd[i] == 0.0 or sd[j] == 0.0:
                 row.append(0.0)
             else:
                 row.append(float(corr[i][j]) * sd[i] * sd[j])
         out.append(row)
     return out
+
+
+def column_covariance(df: DataFrame, columns: Sequence[str]) -> list[list[float | None]]:
+    """Sample covariance matrix of numeric ``columns`` as nested lists (see ``vector_covariance``)."""
+    return vector_covariance(vector_column(df.select(*columns), columns), "features")

@@ -118,7 +118,8 @@ def member_diagnoses(claims: DataFrame, cohort: DataFrame) -> DataFrame:
     """Cohort members' distinct diagnoses with the gender and age used for condition mapping."""
     diags = diagnoses_long(claims)
     people = cohort.select("pat_id", "pat_gender", "pat_age").distinct()
-    return diags.join(people, "pat_id", "inner").select("pat_id", "icd10", "pat_gender", "pat_age").distinct()
+    # Both sides are distinct, so the joined rows are distinct too: no further shuffle.
+    return diags.join(people, "pat_id", "inner").select("pat_id", "icd10", "pat_gender", "pat_age")
 
 
 def member_drug_codes(claims: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, ElementwiseProduct, StandardScaler, VectorAssembler
+from pyspark.ml.feature import PCA, ElementwiseProduct, StandardScaler, VectorSlicer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from claimwise.functions.codes import section_index
 from claimwise.operators.relational import broadcast_if_small
 from claimwise.operators.sampling import hash_fold
-from claimwise.operators.stats import column_covariance, column_moments
+from claimwise.operators.stats import vector_covariance, vector_moments
 
 PROVIDER = ["rend_npi", "rend_taxonomy_cd_desc"]
 # Sections need more than this many tagged lines to get a matrix column.
@@ -71,10 +72,27 @@ def provider_section_matrix(counts: DataFrame, sections: Sequence[str]) -> DataF
     )
 
 
-def section_covariance(matrix: DataFrame, sections: Sequence[str]) -> DataFrame:
+def provider_section_vectors(counts: DataFrame, sections: Sequence[str]) -> DataFrame:
+    """One row per provider with a line in ``sections``: a dense count vector in ``sections`` order.
+
+    Built from the long counts: each provider's (section, count) pairs (at
+    most one per section, so bounded by the range table) become a map, read
+    out in section order with zeros for absent sections.  This is the
+    matrix of ``provider_section_matrix`` as one vector column, the input
+    that ``pyspark.ml`` statistics and PCA take.
+    """
+    rows = counts.filter(F.col("sec_no").isin(list(sections)))
+    per = rows.groupBy(*PROVIDER).agg(
+        F.map_from_entries(F.collect_list(F.struct("sec_no", F.col("n").cast("double")))).alias("_m")
+    )
+    dense = F.array(*[F.coalesce(F.col("_m")[F.lit(s)], F.lit(0.0)) for s in sections])
+    return per.select(*PROVIDER, array_to_vector(dense).alias("features"))
+
+
+def section_covariance(vectors: DataFrame, sections: Sequence[str]) -> DataFrame:
     """Sample covariance of every ordered pair of section columns (long form)."""
-    spark = matrix.sparkSession
-    cov = column_covariance(matrix, sections) if sections else []
+    spark = vectors.sparkSession
+    cov = vector_covariance(vectors, "features") if sections else []
     rows = [(a, b, cov[i][j]) for i, a in enumerate(sections) for j, b in enumerate(sections)]
     return spark.createDataFrame(rows, "sec_a string, sec_b string, cov double")
 
@@ -89,42 +107,40 @@ def _variance_rows(spark, eig: Sequence[float], total: float, k: int) -> DataFra
     return spark.createDataFrame(rows, "component int, stddev double, proportion double, cumulative double")
 
 
-def fit_scaled_pca(matrix: DataFrame, columns: Sequence[str], k: int):
-    """Fit centring + unit-variance scaling + PCA on the given columns; returns the pipeline model."""
+def fit_scaled_pca(vectors: DataFrame, keep: Sequence[int], k: int):
+    """Fit: keep the given positions, centre and scale to unit variance, then PCA; returns the pipeline model."""
     stages = [
-        VectorAssembler(inputCols=list(columns), outputCol="_raw"),
+        VectorSlicer(inputCol="features", outputCol="_raw", indices=list(keep)),
         StandardScaler(inputCol="_raw", outputCol="_z", withMean=True, withStd=True),
         PCA(k=k, inputCol="_z", outputCol="scores"),
     ]
-    return Pipeline(stages=stages).fit(matrix)
+    return Pipeline(stages=stages).fit(vectors)
 
 
-def non_constant_columns(matrix: DataFrame, sections: Sequence[str]) -> tuple[int, list[str]]:
-    """Number of rows, and the columns whose sample variance is positive."""
-    if not sections:
-        return 0, []
-    n, var, _ = column_moments(matrix, sections)
-    return n, [s for s, v in zip(sections, var) if v is not None and v > 0]
+def non_constant_columns(vectors: DataFrame) -> tuple[int, list[int]]:
+    """Number of rows, and the positions whose sample variance is positive."""
+    m = vector_moments(vectors, "features")
+    return m["n"], [i for i, v in enumerate(m["variance"]) if v > 0]
 
 
-def provider_pca_variance(matrix: DataFrame, sections: Sequence[str]) -> DataFrame:
+def provider_pca_variance(vectors: DataFrame) -> DataFrame:
     """Variance explained by components of the centred and scaled matrix (constant columns dropped).
 
     Each column is standardised, so the total variance equals the number of
     columns and an eigenvalue is its explained share times that number.
     """
-    spark = matrix.sparkSession
-    n, keep = non_constant_columns(matrix, sections)
+    spark = vectors.sparkSession
+    n, keep = non_constant_columns(vectors)
     k = min(MAX_COMPONENTS, len(keep), n - 1)
     if k < 1:
         return _variance_rows(spark, [], 0.0, 0)
-    model = fit_scaled_pca(matrix, keep, k)
+    model = fit_scaled_pca(vectors, keep, k)
     share = model.stages[-1].explainedVariance.toArray()
     p = float(len(keep))
     return _variance_rows(spark, [s * p for s in share], p, k)
 
 
-def provider_pca_uncentered(matrix: DataFrame, sections: Sequence[str]) -> DataFrame:
+def provider_pca_uncentered(vectors: DataFrame) -> DataFrame:
     """Variance explained by components of the matrix scaled by root mean square, not centred.
 
     With Z the scaled matrix, the components are eigenvectors of Z'Z/(n-1).
@@ -133,23 +149,21 @@ def provider_pca_uncentered(matrix: DataFrame, sections: Sequence[str]) -> DataF
     components and shares.  Each scaled column has sum(z^2)/(n-1) = 1, so the
     eigenvalues sum to the number of columns.
     """
-    spark = matrix.sparkSession
-    if not sections:
-        return _variance_rows(spark, [], 0.0, 0)
-    n, _, norm = column_moments(matrix, sections)
-    keep = [(s, v) for s, v in zip(sections, norm) if v is not None and v > 0]
+    spark = vectors.sparkSession
+    m = vector_moments(vectors, "features")
+    n = m["n"]
+    keep = [i for i, v in enumerate(m["norm"]) if v > 0]
     k = min(MAX_COMPONENTS, len(keep), n)
     if k < 1 or n < 2:
         return _variance_rows(spark, [], 0.0, 0)
-    cols = [s for s, _ in keep]
-    rms = [v / math.sqrt(n - 1) for _, v in keep]
-    vec = VectorAssembler(inputCols=cols, outputCol="_raw").transform(matrix)
-    pos = ElementwiseProduct(scalingVec=Vectors.dense([1.0 / r for r in rms]), inputCol="_raw", outputCol="_z")
-    neg = ElementwiseProduct(scalingVec=Vectors.dense([-1.0 / r for r in rms]), inputCol="_raw", outputCol="_z")
-    stacked = pos.transform(vec).select("_z").unionByName(neg.transform(vec).select("_z"))
+    inv_rms = [math.sqrt(n - 1) / m["norm"][i] for i in keep]
+    sliced = VectorSlicer(inputCol="features", outputCol="_raw", indices=keep).transform(vectors)
+    pos = ElementwiseProduct(scalingVec=Vectors.dense(inv_rms), inputCol="_raw", outputCol="_z")
+    neg = ElementwiseProduct(scalingVec=Vectors.dense([-x for x in inv_rms]), inputCol="_raw", outputCol="_z")
+    stacked = pos.transform(sliced).select("_z").unionByName(neg.transform(sliced).select("_z"))
     model = PCA(k=k, inputCol="_z", outputCol="_pc").fit(stacked)
     share = model.explainedVariance.toArray()
-    p = float(len(cols))
+    p = float(len(keep))
     return _variance_rows(spark, [s * p for s in share], p, k)
 
 
@@ -159,44 +173,39 @@ def provider_folds(scan: DataFrame, k: int = N_FOLDS) -> DataFrame:
     return npis.withColumn("fold", hash_fold("rend_npi", k))
 
 
-def pca_per_fold(matrix: DataFrame, sections: Sequence[str], folds: Sequence[int] = (1, 2, 3),
-                 k_folds: int = N_FOLDS) -> DataFrame:
+def pca_per_fold(vectors: DataFrame, folds: Sequence[int] = (1, 2, 3), k_folds: int = N_FOLDS) -> DataFrame:
     """Variance explained by the scaled PCA fitted separately within each chosen provider fold."""
-    m = matrix.withColumn("fold", hash_fold("rend_npi", k_folds))
+    m = vectors.withColumn("fold", hash_fold("rend_npi", k_folds))
     out = None
     for f in folds:
-        part = provider_pca_variance(m.filter(F.col("fold") == f), sections).withColumn("fold", F.lit(f))
+        part = provider_pca_variance(m.filter(F.col("fold") == f)).withColumn("fold", F.lit(f))
         out = part if out is None else out.unionByName(part)
     return out.select("fold", "component", "stddev", "proportion", "cumulative")
 
 
-def pca_scores(matrix: DataFrame, sections: Sequence[str], fit_fold: int = 1, k: int = 5,
-               k_folds: int = N_FOLDS) -> DataFrame:
+def pca_scores(vectors: DataFrame, fit_fold: int = 1, k: int = 5, k_folds: int = N_FOLDS) -> DataFrame:
     """Component scores of every provider, from scaling and components fitted on one fold."""
-    m = matrix.withColumn("fold", hash_fold("rend_npi", k_folds))
+    m = vectors.withColumn("fold", hash_fold("rend_npi", k_folds))
     train = m.filter(F.col("fold") == fit_fold)
-    n, keep = non_constant_columns(train, sections)
+    n, keep = non_constant_columns(train)
     kk = min(k, len(keep), n - 1)
     if kk < 1:
-        spark = matrix.sparkSession
-        return spark.createDataFrame([], "rend_npi bigint, rend_taxonomy_cd_desc string, fold int, "
-                                         "scores array<double>")
-    model = fit_scaled_pca(train, keep, kk)
-    from pyspark.ml.functions import vector_to_array
-
-    scored = model.transform(m)
+        return vectors.sparkSession.createDataFrame(
+            [], "rend_npi bigint, rend_taxonomy_cd_desc string, fold int, scores array<double>"
+        )
+    scored = fit_scaled_pca(train, keep, kk).transform(m)
     return scored.select(*PROVIDER, "fold", vector_to_array("scores").alias("scores"))
 
 
-def labelled_loadings(matrix: DataFrame, sections: Sequence[str], names: DataFrame, k: int = 5) -> DataFrame:
+def labelled_loadings(vectors: DataFrame, sections: Sequence[str], names: DataFrame, k: int = 5) -> DataFrame:
     """Loadings of the leading scaled components per section, with section names."""
-    spark = matrix.sparkSession
-    n, keep = non_constant_columns(matrix, sections)
+    spark = vectors.sparkSession
+    n, keep = non_constant_columns(vectors)
     kk = min(k, len(keep), n - 1)
     if kk < 1:
         return spark.createDataFrame([], "sec_no string, section string, component int, loading double")
-    pc = fit_scaled_pca(matrix, keep, kk).stages[-1].pc.toArray()
-    rows = [(s, j + 1, float(pc[i][j])) for i, s in enumerate(keep) for j in range(kk)]
+    pc = fit_scaled_pca(vectors, keep, kk).stages[-1].pc.toArray()
+    rows = [(sections[c], j + 1, float(pc[i][j])) for i, c in enumerate(keep) for j in range(kk)]
     loads = spark.createDataFrame(rows, "sec_no string, component int, loading double")
     section_names = names.select("sec_no", "section").distinct()
     return loads.join(broadcast_if_small(section_names, 100_000), "sec_no", "left").select(

@@ -8,7 +8,9 @@ so no wide one-column-per-category table is built for scoring.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from claimwise.operators.relational import broadcast_if_small, first_per_key
 from claimwise.operators.rules import apply_ordered_rules
 from claimwise.plans import members as mem
 from claimwise.plans import model_tables as mt
+from claimwise.sources.writers import job_folder, write_table
 
 METAL_COLUMNS = ["platinum", "gold", "silver", "bronze", "catastrophic"]
 MEMBER_KEY = ["pat_id", "pat_age", "pat_gender"]
@@ -230,19 +233,72 @@ class ScoringModel:
         )
 
 
-@dataclass
 class ScoringRun:
-    """Every intermediate table of one scoring run (all lazy)."""
+    """The stages of one scoring run, each built once, on first use.
+
+    Stages that several later stages read (the cohort and the condition
+    categories) are written as Parquet tables in a new folder below the
+    shared checkpoint folder when ``materialize`` is set: their lineage is
+    cut, they are computed once instead of once per reader, and a lost
+    executor re-reads the files rather than recomputing the chain.  All
+    other stages stay lazy.
+    """
+
+    def __init__(self, claims: DataFrame, elig: DataFrame, model: ScoringModel,
+                 period: mem.Period = mem.DEFAULT_PERIOD, enforce_age: bool = True,
+                 use_hierarchy: bool = True, materialize: bool = True):
+        self._claims = claims
+        self._elig = elig
+        self._model = model
+        self._period = period
+        self._enforce_age = enforce_age
+        self._use_hierarchy = use_hierarchy
+        self._materialize = materialize
+
+    @cached_property
+    def _work_dir(self) -> str:
+        return job_folder(self._claims.sparkSession, "scoring_run")
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        if not self._materialize:
+            return df
+        return write_table(df, os.path.join(self._work_dir, name))
+
+    @cached_property
+    def cohort(self) -> DataFrame:
+        return self._keep(mem.enrollment_cohort(self._elig, self._period), "cohort")
+
+    @cached_property
+    def diagnoses(self) -> DataFrame:
+        return mem.member_diagnoses(self._claims, self.cohort)
+
+    @cached_property
+    def assigned(self) -> DataFrame:
+        return self._keep(assign_hcc(self.diagnoses, self._model.hcc_map, self._enforce_age), "assigned")
+
+    @cached_property
+    def held(self) -> DataFrame:
+        return apply_hierarchy(self.assigned, self._model.hierarchy) if self._use_hierarchy else self.assigned
+
+    @cached_property
+    def variables(self) -> DataFrame:
+        return age_sex_variables(self.cohort, self._model.bands)
+
+    @cached_property
+    def rule_vars(self) -> DataFrame:
+        return apply_rules(self.variables, self.held, self._model.rules)
+
+    @cached_property
+    def breakdown(self) -> DataFrame:
+        return score_breakdown(self.variables, self.rule_vars, self._model.factors_wide)
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return risk_scores(self.breakdown)
 
-    cohort: DataFrame
-    diagnoses: DataFrame
-    assigned: DataFrame
-    held: DataFrame
-    variables: DataFrame
-    rule_vars: DataFrame
-    breakdown: DataFrame
-    scores: DataFrame
-    final: DataFrame
+    @cached_property
+    def final(self) -> DataFrame:
+        return one_row_per_member(self.scores)
 
 
 def score_population(
@@ -252,15 +308,7 @@ def score_population(
     period: mem.Period = mem.DEFAULT_PERIOD,
     enforce_age: bool = True,
     use_hierarchy: bool = True,
+    materialize: bool = True,
 ) -> ScoringRun:
-    """Run the whole scoring chain from claim lines and eligibility to one row per member."""
-    cohort = mem.enrollment_cohort(elig, period)
-    diags = mem.member_diagnoses(claims, cohort)
-    assigned = assign_hcc(diags, model.hcc_map, enforce_age)
-    held = apply_hierarchy(assigned, model.hierarchy) if use_hierarchy else assigned
-    variables = age_sex_variables(cohort, model.bands)
-    rule_vars = apply_rules(variables, held, model.rules)
-    breakdown = score_breakdown(variables, rule_vars, model.factors_wide)
-    scores = risk_scores(breakdown)
-    final = one_row_per_member(scores)
-    return ScoringRun(cohort, diags, assigned, held, variables, rule_vars, breakdown, scores, final)
+    """The scoring chain from claim lines and eligibility to one row per member (stages built on use)."""
+    return ScoringRun(claims, elig, model, period, enforce_age, use_hierarchy, materialize)

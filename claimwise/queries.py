@@ -195,8 +195,8 @@ def score_members(spark, base):
     """Score the population; write the score table, the breakdown table and a CSV of scores."""
     r = _run(spark, base)
     out = job_folder(spark, "score_members")
-    write_table(r.breakdown, os.path.join(out, "score_breakdown"))
-    scores = write_table(r.final, os.path.join(out, "scores"))
+    breakdown = write_table(r.breakdown, os.path.join(out, "score_breakdown"))
+    scores = write_table(sc.one_row_per_member(sc.risk_scores(breakdown)), os.path.join(out, "scores"))
     write_csv(scores, os.path.join(out, "scores_csv"))
     return scores
 
@@ -440,19 +440,24 @@ def provider_section_matrix(spark, base):
     return _matrix(spark, base)[0]
 
 
+def _vectors(spark, base, tagged: DataFrame | None = None):
+    tagged = tagged if tagged is not None else _tagged(spark, base)
+    counts = pv.provider_section_counts(tagged)
+    sections = pv.section_list(pv.well_populated_sections(tagged))
+    return pv.provider_section_vectors(counts, sections).cache(), sections
+
+
 def section_covariance(spark, base):
-    m, s = _matrix(spark, base)
-    return pv.section_covariance(m.cache(), s)
+    v, s = _vectors(spark, base)
+    return pv.section_covariance(v, s)
 
 
 def provider_pca_variance(spark, base):
-    m, s = _matrix(spark, base)
-    return pv.provider_pca_variance(m.cache(), s)
+    return pv.provider_pca_variance(_vectors(spark, base)[0])
 
 
 def provider_pca_uncentered(spark, base):
-    m, s = _matrix(spark, base)
-    return pv.provider_pca_uncentered(m.cache(), s)
+    return pv.provider_pca_uncentered(_vectors(spark, base)[0])
 
 
 def provider_folds(spark, base):
@@ -460,19 +465,17 @@ def provider_folds(spark, base):
 
 
 def pca_per_fold(spark, base):
-    m, s = _matrix(spark, base)
-    return pv.pca_per_fold(m.cache(), s)
+    return pv.pca_per_fold(_vectors(spark, base)[0])
 
 
 def pca_scores(spark, base):
-    m, s = _matrix(spark, base)
-    return pv.pca_scores(m.cache(), s)
+    return pv.pca_scores(_vectors(spark, base)[0])
 
 
 def labelled_loadings(spark, base):
     tagged = _tagged(spark, base)
-    m, s = _matrix(spark, base, tagged)
-    return pv.labelled_loadings(m.cache(), s, tagged.filter(F.col("sec_no").isNotNull()))
+    v, s = _vectors(spark, base, tagged)
+    return pv.labelled_loadings(v, s, tagged.filter(F.col("sec_no").isNotNull()))
 
 
 def provider_pca_job(spark, base):
@@ -487,10 +490,11 @@ def provider_pca_job(spark, base):
     ranges = pr.number_appended_ranges(ranges)
     code_map = write_table(pr.section_map(t.claim_lines, ranges), os.path.join(out, "code_map"))
     tagged = write_table(pr.tag_lines(pr.tagging_lines(t.claim_lines), code_map), os.path.join(out, "tagged"))
-    matrix, sections = _matrix(spark, base, tagged)
-    matrix = write_table(matrix, os.path.join(out, "matrix"))
-    n, keep = pv.non_constant_columns(matrix, sections)
+    counts = pv.provider_section_counts(tagged)
+    sections = pv.section_list(pv.well_populated_sections(tagged))
+    vectors = write_table(pv.provider_section_vectors(counts, sections), os.path.join(out, "vectors"))
+    n, keep = pv.non_constant_columns(vectors)
     k = min(pv.MAX_COMPONENTS, len(keep), n - 1)
     if k >= 1:
-        pv.fit_scaled_pca(matrix, keep, k).write().overwrite().save(os.path.join(out, "pca_model"))
-    return write_table(pv.provider_pca_variance(matrix, sections), os.path.join(out, "variance"))
+        pv.fit_scaled_pca(vectors, keep, k).write().overwrite().save(os.path.join(out, "pca_model"))
+    return write_table(pv.provider_pca_variance(vectors), os.path.join(out, "variance"))

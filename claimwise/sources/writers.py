@@ -21,16 +21,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local-mode session without the setting gets a fresh folder of its
     own, which is then registered as its checkpoint directory.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root
-    master = spark.sparkContext.master
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    master = sc.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="claimwise-")
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 
