@@ -17,13 +17,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
-    """Quantiles of ``value`` per ``group`` by linear interpolation between order statistics.
-
-    The p-quantile of sorted x1..xn is at position 1 + (n - 1) p (R's default
-    type 7).  Nulls are ignored.  Returns ``group, prob, quantile`` for every
-    group with at least one non-null value.
+def value_counts(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Distinct non-null ``value`` per ``group`` with its count, range-partitioned and written.
+
+    Equal values are collapsed with map-side combining, so a group holding
+    most rows costs no more than its number of distinct values.  The rows are
+    range-partitioned on (group, value) and each row keeps its partition
+    number in ``_pid``; the table is written to a new folder below the shared
+    checkpoint folder, so every later reader sees the same partition numbers
+    and the input is computed once.
     """
+    from claimwise.sources.writers import job_folder, write_table
+
     spark = df.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = (
@@ -33,13 +38,23 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
         .repartitionByRange(n_parts, group, value)
         .withColumn("_pid", F.spark_partition_id())
     )
-    # Both branches below must see the same partition ids, so the distinct
-    # values are materialised once in the shared checkpoint folder.
-    from claimwise.sources.writers import checkpoint_root
+    return write_table(vals, job_folder(spark, "value_counts"))
 
-    checkpoint_root(spark)
-    vals = vals.checkpoint(eager=True)
 
+def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
+                    counts: DataFrame | None = None) -> DataFrame:
+    """Quantiles of ``value`` per ``group`` by linear interpolation between order statistics.
+
+    The p-quantile of sorted x1..xn is at position 1 + (n - 1) p (R's default
+    type 7).  Nulls are ignored.  Returns ``group, prob, quantile`` for every
+    group with at least one non-null value.  ``counts`` is the output of
+    ``value_counts`` when the caller already has it.
+
+    No group is gathered in one task: global ranks come from per-partition
+    offsets (a table of one row per partition and group) plus a running sum
+    inside each partition.
+    """
+    vals = counts if counts is not None else value_counts(df, group, value)
     per_part = vals.groupBy(group, "_pid").agg(F.sum("_cnt").alias("_pc"))
     wg = Window.partitionBy(group).orderBy("_pid")
     offsets = per_part.select(

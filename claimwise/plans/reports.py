@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.bins import right_closed_bin, right_closed_label
 from claimwise.operators.relational import broadcast_if_small
-from claimwise.operators.stats import exact_quantiles
+from claimwise.operators.stats import exact_quantiles, value_counts
 from claimwise.plans.scoring import METAL_COLUMNS, member_variables
 
 # Patterns of age and sex variables left out of factor reports.
@@ -57,10 +57,14 @@ def score_summary(final: DataFrame) -> DataFrame:
     """Per metal: n, min, quartiles, mean and max of the scores (exact, linear interpolation)."""
     pairs = F.array(*[F.struct(F.lit(m.capitalize()).alias("metal"), F.col(m).alias("v")) for m in METAL_COLUMNS])
     long = final.select(F.inline(pairs))
-    basic = long.groupBy("metal").agg(
-        F.count("v").alias("n"), F.min("v").alias("min"), F.avg("v").alias("mean"), F.max("v").alias("max")
+    # One pass over the scores: every statistic is read from the written (value, count) table.
+    counts = value_counts(long, "metal", "v")
+    n = F.sum("_cnt")
+    basic = counts.groupBy("metal").agg(
+        n.alias("n"), F.min("v").alias("min"), (F.sum(F.col("v") * F.col("_cnt")) / n).alias("mean"),
+        F.max("v").alias("max"),
     )
-    q = exact_quantiles(long, "metal", "v", [0.25, 0.5, 0.75])
+    q = exact_quantiles(long, "metal", "v", [0.25, 0.5, 0.75], counts=counts)
     qw = q.groupBy("metal").agg(
         *[F.max(F.when(F.col("prob") == p, F.col("quantile"))).alias(name)
           for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
