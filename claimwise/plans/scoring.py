@@ -68,16 +68,21 @@ def sex_condition_audit(member_diags: DataFrame, hcc_map: DataFrame) -> DataFram
 def apply_hierarchy(assigned: DataFrame, pairs: DataFrame) -> DataFrame:
     """Drop categories that a category held by the same member suppresses.
 
-    Suppression is judged on the member's categories before any removal.
-    Applying it twice gives the same result.
+    Each member's categories are gathered into one set together with the
+    union of what its categories suppress (the hierarchy, one suppression
+    list per head category, is broadcast); the held set is the difference.
+    Suppression is thus judged on the member's categories before any
+    removal, and applying it twice gives the same result.  One grouping on
+    the member, no join back: when ``assigned`` is partitioned by
+    ``pat_id`` no shuffle is needed at all.  A member's set is bounded by
+    the number of categories, however many claims the member has.
     """
-    p = broadcast_if_small(pairs, 1_000_000)
-    heads = assigned.select(*MEMBER_KEY, F.col("hcc").alias("_head"))
-    suppressed = heads.join(p, heads["_head"] == p["hcc"], "inner").select(
-        *MEMBER_KEY, F.col("set_zero").alias("hcc")
-    ).distinct()
-    cond = _same_member(assigned, suppressed) & (assigned["hcc"] == suppressed["hcc"])
-    return assigned.join(suppressed, cond, "left_anti")
+    heads = pairs.groupBy("hcc").agg(F.collect_set("set_zero").alias("_suppresses"))
+    rows = assigned.join(broadcast_if_small(heads, 1_000_000), "hcc", "left")
+    sets = rows.groupBy(*MEMBER_KEY).agg(
+        F.collect_set("hcc").alias("_all"), F.flatten(F.collect_list("_suppresses")).alias("_sup")
+    )
+    return sets.select(*MEMBER_KEY, F.explode(F.array_except("_all", "_sup")).alias("hcc"))
 
 
 def _band_condition(cohort: DataFrame, bands: DataFrame):
@@ -127,13 +132,27 @@ def apply_rules(variables: DataFrame, held: DataFrame, rules: DataFrame) -> Data
 
 
 def member_variables(variables: DataFrame, rule_vars: DataFrame) -> DataFrame:
-    """All scoring variables of each member row: band, enrollment and rule output, distinct."""
-    demo = variables.select("pat_id", "model", "pat_gender", "pat_age").distinct()
-    from_rules = rule_vars.join(demo, ["pat_id", "model"], "inner").select(
-        "pat_id", "model", "pat_gender", "pat_age", "variable"
+    """All scoring variables of each member row: band, enrollment and rule output, distinct.
+
+    A member row is (pat_id, model, pat_gender, pat_age) of ``variables``;
+    it gets the rule variables of its (pat_id, model).  Both sides are
+    gathered per member first (sets bounded by the model's variables) and
+    joined on ``pat_id`` alone, so data partitioned by ``pat_id`` is not
+    shuffled again, and the union is a set union of arrays.
+    """
+    rows = variables.groupBy("pat_id", "model", "pat_gender", "pat_age").agg(
+        F.collect_set("variable").alias("_own")
+    )
+    from_rules = rule_vars.groupBy("pat_id").agg(F.collect_list(F.struct("model", "variable")).alias("_rv"))
+    j = rows.join(from_rules, "pat_id", "left")
+    mine = F.transform(
+        F.filter(F.coalesce(F.col("_rv"), F.array().cast(from_rules.schema["_rv"].dataType)),
+                 lambda r: r["model"] == F.col("model")),
+        lambda r: r["variable"],
+    )
+    return j.select(
+        "pat_id", "model", "pat_gender", "pat_age", F.explode(F.array_union("_own", mine)).alias("variable")
     )
-    base = variables.select("pat_id", "model", "pat_gender", "pat_age", "variable")
-    return base.unionByName(from_rules).distinct()
 
 
 def score_breakdown(variables: DataFrame, rule_vars: DataFrame, wide_factors: DataFrame) -> DataFrame:
@@ -241,7 +260,10 @@ class ScoringRun:
     shared checkpoint folder when ``materialize`` is set: their lineage is
     cut, they are computed once instead of once per reader, and a lost
     executor re-reads the files rather than recomputing the chain.  All
-    other stages stay lazy.
+    other stages stay lazy.  Member-level stages start from data
+    hash-partitioned by ``pat_id``; every later grouping and join is keyed
+    on ``pat_id`` plus other columns, so they reuse that partitioning
+    instead of shuffling again.
     """
 
     def __init__(self, claims: DataFrame, elig: DataFrame, model: ScoringModel,
@@ -278,11 +300,12 @@ class ScoringRun:
 
     @cached_property
     def held(self) -> DataFrame:
-        return apply_hierarchy(self.assigned, self._model.hierarchy) if self._use_hierarchy else self.assigned
+        by_member = self.assigned.repartition("pat_id")
+        return apply_hierarchy(by_member, self._model.hierarchy) if self._use_hierarchy else by_member
 
     @cached_property
     def variables(self) -> DataFrame:
-        return age_sex_variables(self.cohort, self._model.bands)
+        return age_sex_variables(self.cohort.repartition("pat_id"), self._model.bands)
 
     @cached_property
     def rule_vars(self) -> DataFrame:
