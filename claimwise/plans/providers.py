@@ -75,17 +75,24 @@ def provider_section_matrix(counts: DataFrame, sections: Sequence[str]) -> DataF
 def provider_section_vectors(counts: DataFrame, sections: Sequence[str]) -> DataFrame:
     """One row per provider with a line in ``sections``: a dense count vector in ``sections`` order.
 
-    Built from the long counts: each provider's (section, count) pairs (at
-    most one per section, so bounded by the range table) become a map, read
-    out in section order with zeros for absent sections.  This is the
-    matrix of ``provider_section_matrix`` as one vector column, the input
-    that ``pyspark.ml`` statistics and PCA take.
+    Each section gets its position from a small table of the section list
+    (bounded by the range table, broadcast); each provider's (position,
+    count) pairs, at most one per section, become a map that one array
+    expression reads out in order, with zeros for absent sections.  This is
+    the matrix of ``provider_section_matrix`` as one vector column, the
+    input that ``pyspark.ml`` statistics and PCA take.
     """
-    rows = counts.filter(F.col("sec_no").isin(list(sections)))
+    spark = counts.sparkSession
+    index = spark.createDataFrame([(s, i) for i, s in enumerate(sections)], "sec_no string, _pos int")
+    rows = counts.join(broadcast_if_small(index, 100_000), "sec_no", "inner")
     per = rows.groupBy(*PROVIDER).agg(
-        F.map_from_entries(F.collect_list(F.struct("sec_no", F.col("n").cast("double")))).alias("_m")
+        F.map_from_entries(F.collect_list(F.struct("_pos", F.col("n").cast("double")))).alias("_m")
     )
-    dense = F.array(*[F.coalesce(F.col("_m")[F.lit(s)], F.lit(0.0)) for s in sections])
+    if sections:
+        dense = F.transform(F.sequence(F.lit(0), F.lit(len(sections) - 1)),
+                            lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
+    else:
+        dense = F.array().cast("array<double>")
     return per.select(*PROVIDER, array_to_vector(dense).alias("features"))
 
 
