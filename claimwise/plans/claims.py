@@ -152,16 +152,23 @@ def claims_period_extract(claims: DataFrame, period: Period = DEFAULT_PERIOD) ->
 INTAKE_RULES = ["bad_amount", "end_before_start", "missing_procedure", "missing_provider", "unknown_member"]
 
 
-def claim_intake_checks(claims: DataFrame, elig: DataFrame) -> DataFrame:
-    """Every claim line with ``reasons``: the sorted names of the intake rules it breaks.
+def unknown_members(claims: DataFrame, elig: DataFrame) -> DataFrame:
+    """Distinct member ids of the claims that match no non-null eligibility id, marked ``_unknown``.
 
-    Membership is tested against the distinct eligibility ids that the claims
-    do *not* match: that list of unknown ids is small in a healthy feed and is
-    broadcast after a size check; otherwise a shuffle join is used.
+    In a healthy feed this list is small, whatever the size of the claims;
+    callers write it once and test every line against it with a broadcast
+    join (after a size check; a shuffle join otherwise).
     """
     ids = elig.filter(F.col("deid_mbr_id").isNotNull()).select(F.col("deid_mbr_id").alias("deid_pat_id")).distinct()
     claim_ids = claims.select("deid_pat_id").distinct()
-    unknown = claim_ids.join(ids, "deid_pat_id", "left_anti").withColumn("_unknown", F.lit(True))
+    return claim_ids.join(ids, "deid_pat_id", "left_anti").withColumn("_unknown", F.lit(True))
+
+
+def claim_intake_checks(claims: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Every claim line with ``reasons``: the sorted names of the intake rules it breaks.
+
+    ``unknown`` is the output of ``unknown_members``.
+    """
     marked = claims.join(broadcast_if_small(unknown), "deid_pat_id", "left")
     checks = {
         "missing_procedure": F.col("proc_cd").isNull() | (F.trim("proc_cd") == ""),

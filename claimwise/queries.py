@@ -316,8 +316,9 @@ def claims_intake_quarantine(spark, base):
     """Check claim lines; write the quarantine and the valid lines; return the quarantine."""
     t = _tables(spark, base)
     out = job_folder(spark, "claims_intake")
-    checked = cl.claim_intake_checks(t.claim_lines, t.eligibility)
-    checked = write_table(checked, os.path.join(out, "checked"))
+    # Only the small list of unknown member ids is written; each output then takes one pass over the lines.
+    unknown = write_table(cl.unknown_members(t.claim_lines, t.eligibility), os.path.join(out, "unknown_members"))
+    checked = cl.claim_intake_checks(t.claim_lines, unknown)
     write_table(cl.valid_claim_lines(checked), os.path.join(out, "valid"))
     return write_table(cl.claims_intake_quarantine(checked), os.path.join(out, "quarantine"))
 
