@@ -34,11 +34,49 @@ def running_group_id(df: DataFrame, order: str, marker: Column, name: str = "gro
     return df.withColumn(name, F.sum(F.when(marker, 1).otherwise(0)).over(w).cast("int"))
 
 
+def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    cond = None
+    for k in keys:
+        e = left[k].eqNullSafe(right[k])
+        cond = e if cond is None else cond & e
+    return cond
+
+
 def version_numbers(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Number the rows of each key 1..n in ``order``; ``is_latest`` marks the greatest number."""
-    w = Window.partitionBy(*keys).orderBy(order)
-    return df.withColumn("version", F.row_number().over(w).cast("int")).withColumn(
-        "is_latest", F.col("version") == F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    """Number the rows of each key 1..n in ``order``; ``is_latest`` marks the greatest number.
+
+    No key is numbered in one task, however many rows it has: rows are
+    range-partitioned on (keys, order), so a very large key spans several
+    partitions, and each row keeps its partition number.  The narrow input
+    is written once (both readers must see the same partition numbers); a
+    key's offset in each partition comes from a table of one row per key
+    and partition, and rows are numbered inside (key, partition) groups.
+    Rows equal in key and ``order`` get consecutive numbers in any order.
+    """
+    from claimwise.sources.writers import job_folder, write_table
+
+    spark = df.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parted = df.repartitionByRange(n_parts, *keys, order).withColumn("_pid", F.spark_partition_id())
+    parted = write_table(parted, job_folder(spark, "version_numbers"))
+    per_part = parted.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_pc"))
+    wk = Window.partitionBy(*keys).orderBy("_pid")
+    offsets = per_part.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.col("_pid").alias("_opid"),
+        F.coalesce(F.sum("_pc").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_pc").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    inner = Window.partitionBy(*keys, "_pid").orderBy(order)
+    numbered = parted.withColumn("_rn", F.row_number().over(inner))
+    right = offsets.select(*[F.col(f"_k_{k}").alias(k) for k in keys], "_opid", "_off", "_n")
+    cond = _same_keys(numbered, right, keys) & (numbered["_pid"] == right["_opid"])
+    j = numbered.join(right, cond, "inner")
+    version = (F.col("_off") + F.col("_rn")).cast("int")
+    return j.select(
+        *[numbered[c] for c in df.columns],
+        version.alias("version"),
+        (version == F.col("_n")).alias("is_latest"),
     )
 
 

@@ -169,3 +169,20 @@ def test_broadcast_if_small(spark):
     small = spark.range(10)
     plan = small.join(broadcast_if_small(spark.range(5)), "id")._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" in plan
+
+
+def test_version_numbers_split_a_hot_key(spark):
+    base = dt.datetime(2022, 1, 1)
+    rows = [(1, 1, base + dt.timedelta(minutes=i % 3000)) for i in range(6000)]  # one key, repeated times
+    rows += [(2, k, base + dt.timedelta(days=k % 3)) for k in range(300)]
+    rows += [(None, 1, base), (None, 1, base + dt.timedelta(days=1))]
+    df = spark.createDataFrame(rows, "c long, l int, at timestamp")
+    out = version_numbers(df, ["c", "l"], "at")
+    got = sorted((r.at, r.version, r.is_latest) for r in out.filter("c = 1").collect())
+    assert [v for _, v, _ in got] == list(range(1, 6001))
+    assert [a for a, _, _ in got] == sorted(a for _, _, a in rows[:6000])
+    assert [x for _, _, x in got].count(True) == 1 and got[-1][2]
+    nulls = sorted((r.version, r.is_latest) for r in out.filter("c is null").collect())
+    assert nulls == [(1, False), (2, True)]
+    small = out.filter("c = 2").collect()
+    assert all(r.version == 1 and r.is_latest for r in small) and len(small) == 300
