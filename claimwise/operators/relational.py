@@ -114,3 +114,33 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
 def unpivot(df: DataFrame, ids: Sequence[str], values: Sequence[str], name: str, value: str) -> DataFrame:
     """Long form: one row per id row and value column (``DataFrame.unpivot``)."""
     return df.unpivot(list(ids), list(values), name, value)
+
+
+def apply_patches(df: DataFrame, patches: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Overwrite ``columns`` of the rows whose ``keys`` appear in ``patches``; other rows are unchanged.
+
+    A patch value that is null leaves the old value.  The patch table (a
+    short list of corrections) is broadcast after a size check.  Each key
+    may appear at most once in ``patches``, so the row count is unchanged.
+    """
+    p = patches.select(*keys, *[F.col(c).alias(f"_patch_{c}") for c in columns])
+    j = df.join(broadcast_if_small(p), list(keys), "left")
+    out = j
+    for c in columns:
+        out = out.withColumn(c, F.coalesce(F.col(f"_patch_{c}"), F.col(c)))
+    return out.select(*df.columns)
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns of ``df`` (read from the schema, no job)."""
+    from pyspark.sql import types as T
+
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+
+
+def matching_columns(df: DataFrame, pattern: str, negate: bool = False) -> list[str]:
+    """Names of the columns whose name matches (or, with ``negate``, does not match) a regular expression."""
+    import re
+
+    rx = re.compile(pattern)
+    return [c for c in df.columns if bool(rx.search(c)) != negate]

@@ -186,3 +186,19 @@ def test_version_numbers_split_a_hot_key(spark):
     assert nulls == [(1, False), (2, True)]
     small = out.filter("c = 2").collect()
     assert all(r.version == 1 and r.is_latest for r in small) and len(small) == 300
+
+
+def test_apply_patches_and_column_selection(spark):
+    from claimwise.operators.relational import apply_patches, matching_columns, numeric_columns
+
+    ranges = spark.createDataFrame(
+        [(1, "A", "00100", "00199"), (2, "B", "00200", "00299"), (3, None, "00300", "00300")],
+        "seq int, section string, range_start string, range_end string",
+    )
+    patches = spark.createDataFrame([(2, "B2", None), (3, "C", "00399"), (9, "Z", "99999")],
+                                    "seq int, section string, range_end string")
+    got = sorted(tuple(r) for r in apply_patches(ranges, patches, ["seq"], ["section", "range_end"]).collect())
+    assert got == [(1, "A", "00100", "00199"), (2, "B2", "00200", "00299"), (3, "C", "00300", "00399")]
+    assert numeric_columns(ranges) == ["seq"]
+    assert matching_columns(ranges, r"^range_") == ["range_start", "range_end"]
+    assert matching_columns(ranges, r"^range_", negate=True) == ["seq", "section"]
