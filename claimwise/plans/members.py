@@ -115,11 +115,23 @@ def diagnoses_long(claims: DataFrame) -> DataFrame:
 
 
 def member_diagnoses(claims: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Cohort members' distinct diagnoses with the gender and age used for condition mapping."""
-    diags = diagnoses_long(claims)
-    people = cohort.select("pat_id", "pat_gender", "pat_age").distinct()
-    # Both sides are distinct, so the joined rows are distinct too: no further shuffle.
-    return diags.join(people, "pat_id", "inner").select("pat_id", "icd10", "pat_gender", "pat_age")
+    """Cohort members' distinct diagnoses with the gender and age used for condition mapping.
+
+    Each member's distinct codes are gathered into one set with map-side
+    combining (a set is bounded by the code vocabulary, however many lines a
+    member has), so the claim side is shuffled once, on ``pat_id``.  The
+    cohort side is gathered per ``pat_id`` as well, so the join and every
+    later grouping keyed on ``pat_id`` reuse that partitioning.
+    """
+    codes = claims.select(
+        F.col("deid_pat_id").alias("pat_id"), F.explode(F.array(*DIAGNOSIS_COLUMNS)).alias("icd10")
+    ).filter(F.col("icd10").isNotNull())
+    code_sets = codes.groupBy("pat_id").agg(F.collect_set("icd10").alias("_codes"))
+    people = cohort.groupBy("pat_id").agg(F.collect_set(F.struct("pat_gender", "pat_age")).alias("_people"))
+    j = code_sets.join(people, "pat_id", "inner")
+    return j.select("pat_id", F.explode("_codes").alias("icd10"), "_people").select(
+        "pat_id", "icd10", F.explode("_people").alias("_p")
+    ).select("pat_id", "icd10", F.col("_p.pat_gender").alias("pat_gender"), F.col("_p.pat_age").alias("pat_age"))
 
 
 def member_drug_codes(claims: DataFrame) -> DataFrame:
