@@ -16,6 +16,8 @@ from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimwise.operators.relational import broadcast_if_small
+
 
 def value_counts(df: DataFrame, group: str, value: str) -> DataFrame:
     """Distinct non-null ``value`` per ``group`` with its count, range-partitioned and written.
@@ -45,8 +47,8 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
                     counts: DataFrame | None = None) -> DataFrame:
     """Quantiles of ``value`` per ``group`` by linear interpolation between order statistics.
 
-    The p-quantile of sorted x1..xn is at position 1 + (n - 1) p (R's default
-    type 7).  Nulls are ignored.  Returns ``group, prob, quantile`` for every
+    The p-quantile of sorted x1..xn is at position 1 + (n - 1) p (Hyndman and
+    Fan's type 7, the default of most statistics packages).  Nulls are ignored.  Returns ``group, prob, quantile`` for every
     group with at least one non-null value.  ``counts`` is the output of
     ``value_counts`` when the caller already has it.
 
@@ -66,7 +68,7 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
     wp = Window.partitionBy(group, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
         vals.withColumn("_run", F.sum("_cnt").over(wp))
-        .join(F.broadcast(offsets), [group, "_pid"])
+        .join(broadcast_if_small(offsets), [group, "_pid"])
         .select(
             group,
             value,
@@ -84,7 +86,8 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
     )
     t_lo = targets.select("_tg", "prob", "_pos", "_rlo", F.col("_rlo").alias("_r"), F.lit("lo").alias("_side"))
     t_hi = targets.select("_tg", "prob", "_pos", "_rlo", F.col("_rhi").alias("_r"), F.lit("hi").alias("_side"))
-    t_all = F.broadcast(t_lo.unionByName(t_hi))
+    # One row per group, probability and side: broadcast so a large group never meets a shuffle join.
+    t_all = broadcast_if_small(t_lo.unionByName(t_hi))
     cond = (F.col(group) == F.col("_tg")) & (F.col("_r") >= F.col("_first")) & (F.col("_r") <= F.col("_last"))
     hits = ranked.join(t_all, cond).select(
         F.col("_tg").alias(group), "prob", "_pos", "_rlo", "_side", F.col(value).alias("_v")

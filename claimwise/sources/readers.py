@@ -37,8 +37,9 @@ def read_all_strings_csv(spark: SparkSession, path: str, columns: list[str]) ->
 class Tables:
     """Lazy accessor for the input tables of one data folder.
 
-    Small model tables are cached after first use, since many plans join
-    them; large tables (claim lines, eligibility) are never cached here.
+    Each table's DataFrame is created once per accessor and reused by every
+    plan built from it (nothing is persisted; Spark reads the files when a
+    plan runs).
     """
 
     spark: SparkSession
