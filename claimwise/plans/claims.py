@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwise.functions.numbers import exact_mean, round_decimals
@@ -230,3 +230,30 @@ def icd_descriptions(icd: DataFrame) -> DataFrame:
     pairs = icd.select(F.col("code").alias("icd10"), "short_desc").distinct()
     n = pairs.groupBy("icd10").agg(F.count(F.lit(1)).alias("n_texts"))
     return pairs.join(n, "icd10").select("icd10", "short_desc", "n_texts")
+
+
+def claims_run_out(claims: DataFrame) -> DataFrame:
+    """Claim-line completeness by service month: lines first arriving a given number of months later.
+
+    Each claim line counts once, at its first arrival (smallest
+    ``loaded_at``) with the service start of that first version.  The lag is
+    the number of calendar months from the service month to the arrival
+    month.  ``cumulative_share`` is the share of the service month's lines
+    that had arrived by that lag: the run-out curve that says when a period's
+    claims are complete enough to score.  First versions are found with an
+    aggregate that combines map-side, and the curve window runs over the
+    small (month, lag) table only.
+    """
+    first = claims.groupBy(*LINE_KEY).agg(
+        F.min_by(F.struct("srv_start_dt", "loaded_at"), F.col("loaded_at")).alias("_f")
+    )
+    service = F.trunc(F.col("_f.srv_start_dt"), "month")
+    arrival = F.trunc(F.to_date(F.col("_f.loaded_at")), "month")
+    lag = ((F.year(arrival) - F.year(service)) * 12 + F.month(arrival) - F.month(service)).cast("int")
+    counts = first.groupBy(service.alias("srv_month"), lag.alias("lag_months")).agg(F.count(F.lit(1)).alias("lines"))
+    month = Window.partitionBy("srv_month")
+    running = month.orderBy("lag_months").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.select(
+        "srv_month", "lag_months", "lines",
+        (F.sum("lines").over(running) / F.sum("lines").over(month)).alias("cumulative_share"),
+    )

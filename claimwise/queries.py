@@ -336,6 +336,10 @@ def claims_upsert_stream(spark, base):
     return run_claims_upsert(spark, os.path.join(base, "claim_lines.parquet"), job_folder(spark, "claims_upsert"))
 
 
+def claims_run_out(spark, base):
+    return cl.claims_run_out(read_table(spark, base, "claim_lines"))
+
+
 def null_profile(spark, base):
     t = _tables(spark, base)
     return cl.input_null_profile(t.claim_lines, t.eligibility)
