@@ -12,13 +12,14 @@ from claimwise.functions.codes import (
     section_number,
     sex_letter,
 )
-from claimwise.functions.conditions import age_meets, null_or_equal, parse_age_condition
+from claimwise.functions.conditions import age_meets, age_meets_parsed, null_or_equal, parse_age_condition
 from claimwise.functions.numbers import exact_mean, round_decimals
 from claimwise.functions.dates import age_elapsed, age_year_boundary, enrollment_variable, months_whole
 
 __all__ = [
     "age_elapsed",
     "age_meets",
+    "age_meets_parsed",
     "age_year_boundary",
     "cc_number_text",
     "code_class",

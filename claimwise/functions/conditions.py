@@ -57,20 +57,29 @@ def parse_age_condition(c) -> Column:
     )
 
 
-def age_meets(age, condition) -> Column:
-    """True when ``age`` meets the condition text.
+def age_meets_parsed(age, parsed) -> Column:
+    """True when ``age`` meets a condition already parsed by ``parse_age_condition``.
 
-    A null condition passes, and so does a text of no known form; a null age
-    fails any condition that has a bound.
+    A struct of nulls (no condition, or a text of no known form) passes; a
+    null age fails any condition that has a bound.
     """
     a = _col(age)
-    p = parse_age_condition(condition)
+    p = _col(parsed)
     lo, lo_inc, hi, hi_inc = p["age_lo"], p["lo_inclusive"], p["age_hi"], p["hi_inclusive"]
     lo_ok = lo.isNull() | F.when(lo_inc, a >= lo).otherwise(a > lo)
     hi_ok = hi.isNull() | F.when(hi_inc, a <= hi).otherwise(a < hi)
     return F.coalesce(lo_ok & hi_ok, F.lit(False))
 
 
+def age_meets(age, condition) -> Column:
+    """True when ``age`` meets the condition text.
+
+    A null condition passes, and so does a text of no known form; a null age
+    fails any condition that has a bound.
+    """
+    return age_meets_parsed(age, parse_age_condition(condition))
+
+
 def null_or_equal(condition, value) -> Column:
     """A condition passes when it is absent or equals the value (a null value fails a set condition)."""
     c = _col(condition)

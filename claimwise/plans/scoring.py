@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.functions.codes import sex_letter
-from claimwise.functions.conditions import age_meets, band_upper_text, is_range_band, null_or_equal
+from claimwise.functions.conditions import (
+    age_meets_parsed,
+    band_upper_text,
+    is_range_band,
+    null_or_equal,
+    parse_age_condition,
+)
 from claimwise.functions.dates import age_elapsed
 from claimwise.operators.ranges import step_lookup
 from claimwise.operators.relational import broadcast_if_small, first_per_key
@@ -49,12 +55,16 @@ def assign_hcc(member_diags: DataFrame, hcc_map: DataFrame, enforce_age: bool =
     code text.  Member sex is the trimmed, upper-cased first letter of the
     gender.  ``enforce_age=False`` skips the age test and can only add rows.
     """
-    m = broadcast_if_small(hcc_map, 1_000_000)
+    # Age conditions are parsed once on the (small) map, not on every member row.
+    parsed = hcc_map.withColumn("_age_cond", parse_age_condition("age_cond")).withColumn(
+        "_age_split", parse_age_condition("age_split")
+    )
+    m = broadcast_if_small(parsed, 1_000_000)
     j = member_diags.join(m, "icd10", "inner")
     sex = _member_sex()
     keep = null_or_equal("sex_cond", sex) & null_or_equal("sex_split", sex)
     if enforce_age:
-        keep = keep & age_meets("pat_age", "age_cond") & age_meets("pat_age", "age_split")
+        keep = keep & age_meets_parsed("pat_age", "_age_cond") & age_meets_parsed("pat_age", "_age_split")
     return j.filter(keep).select("pat_id", "pat_age", "pat_gender", "hcc").distinct()
 
 
