@@ -576,5 +576,5 @@ def provider_pca_job(spark, base):
     n, keep = pv.non_constant_columns(vectors)
     k = min(pv.MAX_COMPONENTS, len(keep), n - 1)
     if k >= 1:
-        pv.fit_scaled_pca(vectors, keep, k).write().overwrite().save(os.path.join(out, "pca_model"))
+        pv.fit_scaled_pca(vectors, keep, k).write().save(os.path.join(out, "pca_model"))
     return write_table(pv.provider_pca_variance(vectors), os.path.join(out, "variance"))

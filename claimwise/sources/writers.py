@@ -43,11 +43,13 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "jobs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
+                partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table and return the table read back.
 
     Reading back cuts the lineage: later plans start from the written files,
-    and their size is known to the planner for broadcast decisions.
+    and their size is known to the planner for broadcast decisions.  By
+    default an existing path is an error, never replaced.
     """
     writer = df.write.mode(mode)
     if partition_by:
@@ -56,7 +58,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return df.sparkSession.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as CSV with a header (a folder of part files); returns the path."""
     df.write.mode(mode).option("header", True).csv(path)
     return path

@@ -93,8 +93,8 @@ def read_claims_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def compact_claims_table(spark: SparkSession, table_dir: str, out_dir: str) -> DataFrame:
-    """Write a merged snapshot (one row per line) of the table to ``out_dir`` and return it."""
-    read_claims_table(spark, table_dir).write.mode("overwrite").parquet(out_dir)
+    """Write a merged snapshot (one row per line) of the table to a new folder ``out_dir`` and return it."""
+    read_claims_table(spark, table_dir).write.mode("errorifexists").parquet(out_dir)
     return spark.read.schema(CLAIM_LINES).parquet(out_dir)
 
 
