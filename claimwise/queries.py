@@ -517,7 +517,9 @@ def _vectors(spark, base, tagged: DataFrame | None = None):
     tagged = tagged if tagged is not None else _tagged(spark, base)
     counts = pv.provider_section_counts(tagged)
     sections = pv.section_list(pv.well_populated_sections(tagged))
-    return pv.provider_section_vectors(counts, sections).cache(), sections
+    # Statistics and PCA fits read the vectors several times: written once to the shared folder.
+    vectors = write_table(pv.provider_section_vectors(counts, sections), job_folder(spark, "provider_vectors"))
+    return vectors, sections
 
 
 def section_covariance(spark, base):
