@@ -64,11 +64,16 @@ def section_list(well: DataFrame) -> list[str]:
 
 
 def provider_section_matrix(counts: DataFrame, sections: Sequence[str]) -> DataFrame:
-    """Wide matrix: one row per provider with a line in ``sections``, one zero-filled column each."""
-    rows = counts.filter(F.col("sec_no").isin(list(sections)))
-    wide = rows.groupBy(*PROVIDER).pivot("sec_no", list(sections)).agg(F.sum("n"))
-    return wide.fillna(0, subset=list(sections)).select(
-        *PROVIDER, *[F.col(s).cast("double").alias(s) for s in sections]
+    """Wide matrix: one row per provider with a line in ``sections``, one zero-filled column each.
+
+    Read out of the provider vectors with one projection per section, so no
+    aggregate with one expression per section (slow to compile when there
+    are hundreds) is built.
+    """
+    vectors = provider_section_vectors(counts, sections)
+    arr = vector_to_array("features")
+    return vectors.select(*PROVIDER, arr.alias("_a")).select(
+        *PROVIDER, *[F.col("_a")[i].alias(s) for i, s in enumerate(sections)]
     )
 
 

@@ -455,8 +455,11 @@ def code_match_table(spark, base):
 
 
 def _tagged(spark, base) -> DataFrame:
+    # The code map is derived from the claims' distinct codes; writing it once (it is small) spares
+    # the size check from computing it and gives the planner its real size for the broadcast.
     t = _tables(spark, base)
-    return pr.tag_claim_sections(t.claim_lines, t.proc_ranges)
+    code_map = write_table(pr.section_map(t.claim_lines, t.proc_ranges), job_folder(spark, "code_map"))
+    return pr.tag_lines(pr.tagging_lines(t.claim_lines), code_map)
 
 
 def tag_claim_sections(spark, base):
