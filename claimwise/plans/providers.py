@@ -185,11 +185,15 @@ def provider_folds(scan: DataFrame, k: int = N_FOLDS) -> DataFrame:
     return npis.withColumn("fold", hash_fold("rend_npi", k))
 
 
-def pca_per_fold(vectors: DataFrame, folds: Sequence[int] = (1, 2, 3), k_folds: int = N_FOLDS) -> DataFrame:
-    """Variance explained by the scaled PCA fitted separately within each chosen provider fold."""
+def pca_per_fold(vectors: DataFrame, folds: Sequence[int] | None = None, k_folds: int = N_FOLDS) -> DataFrame:
+    """Variance explained by the scaled PCA fitted separately within each provider fold (all folds by default).
+
+    Each fold's fit is its own distributed ``pyspark.ml`` job over that
+    fold's vectors; comparing the folds shows how stable the components are.
+    """
     m = vectors.withColumn("fold", hash_fold("rend_npi", k_folds))
     out = None
-    for f in folds:
+    for f in folds if folds is not None else range(1, k_folds + 1):
         part = provider_pca_variance(m.filter(F.col("fold") == f)).withColumn("fold", F.lit(f))
         out = part if out is None else out.unionByName(part)
     return out.select("fold", "component", "stddev", "proportion", "cumulative")

@@ -140,12 +140,27 @@ def test_labelled_loadings_are_unit_vectors(spark, base):
         assert abs(np.linalg.norm(v) - 1.0) < 1e-9
 
 
-def test_pca_per_fold_shares(spark, base):
-    rows = queries.pca_per_fold(spark, base).collect()
-    for f in {r.fold for r in rows}:
-        part = sorted((r.component, r.proportion, r.cumulative) for r in rows if r.fold == f)
-        assert all(0 <= p <= 1 for _, p, _ in part)
-        assert part[-1][2] <= 1 + 1e-9
+def test_pca_per_fold_matches_numpy(spark, base, matrix):
+    _, sections, rows = matrix
+    fold = {r.rend_npi: r.fold for r in queries.provider_folds(spark, base).collect()}
+    got = queries.pca_per_fold(spark, base).collect()
+    x = np.array([[r[s] for s in sections] for r in rows], dtype=float)
+    checked = 0
+    for f in range(1, 11):
+        part = x[[fold[r.rend_npi] == f for r in rows]]
+        mine = [(r.component, r.stddev, r.proportion, r.cumulative) for r in got if r.fold == f]
+        if part.shape[0] < 2:
+            assert mine == []
+            continue
+        part = part[:, part.std(axis=0, ddof=1) > 0]
+        n, p = part.shape
+        if p == 0:
+            assert mine == []
+            continue
+        z = (part - part.mean(axis=0)) / part.std(axis=0, ddof=1)
+        _check_variance(mine, _eig_table(z, n - 1, min(30, p, n - 1)))
+        checked += 1
+    assert checked >= 5
 
 
 def test_written_jobs_read_back(spark, base):
