@@ -202,3 +202,30 @@ def test_apply_patches_and_column_selection(spark):
     assert numeric_columns(ranges) == ["seq"]
     assert matching_columns(ranges, r"^range_") == ["range_start", "range_end"]
     assert matching_columns(ranges, r"^range_", negate=True) == ["seq", "section"]
+
+
+_CODE = "0123J$"
+
+
+def test_last_match_against_python_loop_on_random_tables(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    code = st.text(alphabet=_CODE, min_size=1, max_size=4)
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(codes=st.lists(code, min_size=1, max_size=12),
+           ranges=st.lists(st.tuples(code, code, st.sampled_from(["A", "B", "C"])), min_size=1, max_size=8))
+    def check(codes, ranges):
+        rows = [(i + 1, sec, lo, hi) for i, (lo, hi, sec) in enumerate(ranges)]
+        want = {}
+        for c in set(codes):
+            for seq, sec, lo, hi in rows:  # statement order: a later match replaces an earlier one
+                if lo <= c <= hi:
+                    want[c] = (seq, sec)
+        cdf = spark.createDataFrame([(c,) for c in codes], "proc_cd string")
+        rdf = spark.createDataFrame(rows, "seq int, section string, range_start string, range_end string")
+        got = last_match(range_join(cdf.distinct(), rdf), "proc_cd", "seq", ["seq", "section"]).collect()
+        assert {r.proc_cd: (r.seq, r.section) for r in got} == want
+
+    check()
