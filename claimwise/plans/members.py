@@ -63,19 +63,28 @@ def enrollment_cohort(elig: DataFrame, period: Period = DEFAULT_PERIOD, newborns
     age counts year boundaries; ``enrol_duration`` is the number of whole
     months to the period end (not clipped to the period start); only rows
     with a positive duration are kept.  Coverage end dates are not tested.
+
+    One grouping per member gives its earliest start and its distinct
+    demographic rows (a set bounded by the member's distinct rows, combined
+    map-side); each demographic row then emits its continuing and newborn
+    start dates, so eligibility is shuffled once.
     """
-    demo = member_demographics(elig, period)
-    spans = eligibility_span(elig).filter(F.col("first_start") <= _lit_date(period.start))
-    continuing = demo.join(spans, demo["pat_id"] == spans["deid_mbr_id"], "inner").select(
-        "pat_id", F.col("first_start").alias("cov_start_dt"), "pat_gender", "pat_birth_dt"
+    start = _lit_date(period.start)
+    per = elig.groupBy("deid_mbr_id").agg(
+        F.min("cov_start_dt").alias("_first"),
+        F.collect_set(F.struct("mbr_gender", "mbr_birth_dt")).alias("_demo"),
+    )
+    rows = per.select(F.col("deid_mbr_id").alias("pat_id"), "_first", F.explode("_demo").alias("_d")).select(
+        "pat_id", "_first", F.col("_d.mbr_gender").alias("pat_gender"), F.col("_d.mbr_birth_dt").alias("pat_birth_dt")
     )
-    parts = [continuing]
+    continuing = F.when(F.col("pat_id").isNotNull() & (F.col("_first") <= start), F.col("_first"))
+    starts = [continuing]
     if newborns:
-        born = demo.filter(F.col("pat_birth_dt") >= _lit_date(period.start)).select(
-            "pat_id", F.col("pat_birth_dt").alias("cov_start_dt"), "pat_gender", "pat_birth_dt"
-        )
-        parts.append(born)
-    cohort = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        starts.append(F.when(F.col("pat_birth_dt") >= start, F.col("pat_birth_dt")))
+    cohort = rows.select(
+        "pat_id", F.explode(F.filter(F.array(*starts), lambda d: d.isNotNull())).alias("cov_start_dt"),
+        "pat_gender", "pat_birth_dt",
+    )
     return (
         cohort.withColumn("pat_age", age_year_boundary("pat_birth_dt", period.end))
         .withColumn("enrol_duration", months_whole("cov_start_dt", period.end))
