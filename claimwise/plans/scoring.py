@@ -186,11 +186,19 @@ def one_row_per_member(scores: DataFrame) -> DataFrame:
 
 
 def hcc_prevalence(assigned: DataFrame, held: DataFrame) -> DataFrame:
-    """Distinct members per category after the hierarchy, and before it."""
-    before = assigned.groupBy("hcc").agg(F.countDistinct("pat_id").alias("before"))
-    after = held.groupBy("hcc").agg(F.countDistinct("pat_id").alias("members"))
-    return before.join(after, "hcc", "left").select(
-        "hcc", F.coalesce("members", F.lit(0)).cast("long").alias("members"), "before"
+    """Distinct members per category after the hierarchy, and before it.
+
+    Every held row is an assigned row, so one pass suffices: the (category,
+    member) pairs of both inputs are grouped once, marked when held, and
+    counted per category.  The pairs are spread by member, so a category
+    that most members hold causes no skew.
+    """
+    pairs = assigned.select("hcc", "pat_id", F.lit(0).alias("_held")).unionByName(
+        held.select("hcc", "pat_id", F.lit(1).alias("_held"))
+    )
+    per = pairs.groupBy("hcc", "pat_id").agg(F.max("_held").alias("_held"))
+    return per.groupBy("hcc").agg(
+        F.sum("_held").cast("long").alias("members"), F.count(F.lit(1)).alias("before")
     )
 
 
