@@ -19,8 +19,14 @@ LEVEL_BREAKS = [1.0, 5.0] + [float(x) for x in range(10, 101, 10)] + [float("inf
 
 
 def score_by_variable(variables: DataFrame, rule_vars: DataFrame, factors_long: DataFrame) -> DataFrame:
-    """Generic score: variables matched on name alone to every factor row, summed per metal."""
-    v = variables.select("pat_id", "variable").unionByName(rule_vars.select("pat_id", "variable")).distinct()
+    """Generic score: variables matched on name alone to every factor row, summed per metal.
+
+    Each member's distinct variables are gathered as one set (one shuffle, on
+    ``pat_id``); the sums per member and metal then reuse that partitioning.
+    """
+    both = variables.select("pat_id", "variable").unionByName(rule_vars.select("pat_id", "variable"))
+    sets = both.groupBy("pat_id").agg(F.collect_set("variable").alias("_vars"))
+    v = sets.select("pat_id", F.explode("_vars").alias("variable"))
     f = broadcast_if_small(factors_long.select("variable", "metal", "coeff"), 1_000_000)
     return v.join(f, "variable", "inner").groupBy("pat_id", "metal").agg(F.sum("coeff").alias("score"))
 
