@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwise.functions.codes import code_class, section_index, section_number
+from claimwise.functions.codes import code_class, section_number
 from claimwise.functions.numbers import round_decimals
 from claimwise.operators.ranges import first_match, keyed_range_join, last_match, range_join
 from claimwise.operators.relational import broadcast_if_small
