@@ -81,3 +81,18 @@ def test_range_join_runs_over_distinct_codes_not_lines(spark, base):
     for i in loops:
         streamed = lines[i + 1]
         assert "HashAggregate(keys=[proc_cd" in streamed, streamed
+
+
+def test_claim_filters_and_columns_reach_the_scan(spark, base):
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = queries.cost_stats(spark, base)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    scan = next(line for line in plan.split("\n") if "FileScan parquet" in line and "claim_lines" in line)
+    for pushed in ("EqualTo(clm_status,P)", "EqualTo(clm_type,HC)", "EqualTo(clm_coverage_type,MED)",
+                   "IsNotNull(rend_npi)"):
+        assert pushed in scan, scan
+    read_schema = scan.split("ReadSchema: ")[1]
+    assert "diag_cd_1" not in read_schema and "loaded_at" not in read_schema
