@@ -20,8 +20,9 @@ from claimwise.operators.relational import broadcast_if_small
 
 def _fires(acc: Column, rule: Column) -> Column:
     all_of, any_of = rule["all_of"], rule["any_of"]
-    all_ok = (F.size(all_of) == 0) | F.forall(all_of, lambda v: F.array_contains(acc, v))
-    any_ok = (F.size(any_of) == 0) | F.exists(any_of, lambda v: F.array_contains(acc, v))
+    # ``forall`` over an empty list is true, so an empty all_of needs no separate test.
+    all_ok = F.forall(all_of, lambda v: F.array_contains(acc, v))
+    any_ok = (F.size(any_of) == 0) | F.arrays_overlap(acc, any_of)
     return all_ok & any_ok
 
 
