@@ -238,7 +238,8 @@ def claims_run_out(claims: DataFrame) -> DataFrame:
     Each claim line counts once, at its first arrival (smallest
     ``loaded_at``) with the service start of that first version.  The lag is
     the number of calendar months from the service month to the arrival
-    month.  ``cumulative_share`` is the share of the service month's lines
+    month (the arrival date of a load time is taken in the session time
+    zone; load times are stored in UTC).  ``cumulative_share`` is the share of the service month's lines
     that had arrived by that lag: the run-out curve that says when a period's
     claims are complete enough to score.  First versions are found with an
     aggregate that combines map-side, and the curve window runs over the
