@@ -229,3 +229,16 @@ def test_last_match_against_python_loop_on_random_tables(spark):
         assert {r.proc_cd: (r.seq, r.section) for r in got} == want
 
     check()
+
+
+def test_exact_quantiles_with_a_hot_group(spark):
+    rnd = random.Random(11)
+    rows = [("hot", float(rnd.randint(0, 400))) for _ in range(8000)]  # one group holding nearly all rows
+    rows += [("cold", 1.0), ("cold", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.1, 0.25, 0.5, 0.9]
+    got = {(r.g, r.prob): r.quantile for r in exact_quantiles(df, "g", "v", probs).collect()}
+    hot = np.array([v for g, v in rows if g == "hot"])
+    for p in probs:
+        assert abs(got[("hot", p)] - float(np.quantile(hot, p))) < 1e-9
+        assert abs(got[("cold", p)] - float(np.quantile([1.0, 3.0], p))) < 1e-9
