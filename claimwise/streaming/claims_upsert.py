@@ -21,6 +21,7 @@ Why this survives stops, restarts and lost executors:
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,10 +100,18 @@ def compact_claims_table(spark: SparkSession, table_dir: str, out_dir: str) -> D
 
 
 def run_claims_upsert(spark: SparkSession, source: str, work_dir: str) -> DataFrame:
-    """Process everything that has arrived in ``source`` and return the resulting claims table."""
+    """Process everything that has arrived in ``source`` and return the merged claims table.
+
+    The stream keeps its batch folders and checkpoint in ``work_dir``, so a
+    later call with the same ``work_dir`` resumes where this one stopped.
+    After the stream has caught up, a merged snapshot (one row per claim
+    line) is written to a new folder and returned, so readers scan it
+    without merging the batches again.
+    """
     table_dir = os.path.join(work_dir, "claims_table")
     q = start_claims_upsert(spark, source, table_dir, os.path.join(work_dir, "checkpoint"))
     q.awaitTermination()
     if not _exists(spark, table_dir):
         return spark.createDataFrame([], CLAIM_LINES)
-    return read_claims_table(spark, table_dir).select(*[F.col(c) for c in CLAIM_LINES.fieldNames()])
+    snapshot = os.path.join(work_dir, f"snapshot-{uuid.uuid4().hex[:12]}")
+    return compact_claims_table(spark, table_dir, snapshot).select(*[F.col(c) for c in CLAIM_LINES.fieldNames()])
