@@ -8,21 +8,20 @@ become edges, which are sorted by position and relaxed from left to right.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimwise.llm.text_arrays import slices, span_hashes
 
 BLANK = "▁"
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 400_000
 #: A worker remembers the ids of up to so many words, so that later batches index only new ones.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
 
 class PieceModel:
@@ -119,7 +118,7 @@ class PieceModel:
                 least = least << np.uint64(bits) | np.where(inside, own, np.uint64(0))
                 most = most << np.uint64(bits) | np.where(inside, own, full)
             keys.append(key), low.append(least), high.append(most)
-        suffixes = np.argsort(keys[0])
+        suffixes = np.argsort(keys[0]).astype(np.int32)
         same = np.diff(keys[0][suffixes]) == 0
         if len(keys) > 1 and same.any():
             # Only suffixes with equal first keys need the others.
@@ -130,7 +129,7 @@ class PieceModel:
         first, stop = (self._search(keys, of, after) for of, after in ((low, False), (high, True)))
         count = stop - first
         place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
-        return suffixes[place], np.repeat(here, count)
+        return suffixes[place], np.repeat(here.astype(np.int32), count)
 
     @staticmethod
     def _search(keys: list[np.ndarray], wanted: list[np.ndarray], after: bool) -> np.ndarray:
@@ -150,10 +149,10 @@ class PieceModel:
     def _paths(self, code: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of all words of ``code``: each one's word and id, in text order."""
         at, piece = self.edges(code)
-        begin = np.zeros(len(code), np.int64)
+        begin = np.zeros(len(code), np.int32)
         begin[start] = start
         begin = np.maximum.accumulate(begin)[at]
-        stop = at + self.piece_length[piece]
+        stop = (at + self.piece_length[piece]).astype(np.int32)
         reach = stop - begin
         # Within a step the edges stay in the order of their pieces, which keeps look-ups of pairs close together.
         order = np.argsort(reach.astype(np.uint16 if reach.max(initial=0) < 65536 else np.uint32), kind="stable")
@@ -279,17 +278,18 @@ def tokenize(docs: DataFrame, model_file: str) -> DataFrame:
     docs.sparkSession.sparkContext.addFile(model_file)
     name = os.path.basename(model_file)
 
-    @F.pandas_udf("token_ids array<int>, n_tokens int, round_trip boolean")
-    def encoded(text: pd.Series) -> pd.DataFrame:
-        model, texts = load(SparkFiles.get(name)), text.tolist()
-        ids: list = [None] * len(texts)
-        some = [i for i, t in enumerate(texts) if isinstance(t, str)]
-        for part in slices([texts[i] for i in some], BATCH_CHARS):
-            for i, own in zip(some[part], model.encode([texts[i] for i in some[part]])):
-                ids[i] = own
-        same = [None if x is None else model.decode(x) == t for x, t in zip(ids, texts)]
-        count = pd.array([None if x is None else len(x) for x in ids], "Int32")
-        return pd.DataFrame({"token_ids": ids, "n_tokens": count, "round_trip": pd.array(same, "boolean")})
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = load(SparkFiles.get(name))
+        for batch in batches:
+            texts = [t if isinstance(t, str) else None for t in batch["text"]]
+            for part in slices([t or "" for t in texts], BATCH_CHARS):
+                own = texts[part]
+                ids = [None if t is None else x for t, x in zip(own, model.encode([t or "" for t in own]))]
+                yield pd.DataFrame({
+                    "doc_id": batch["doc_id"].iloc[part], "token_ids": ids,
+                    "n_tokens": pd.array([None if x is None else len(x) for x in ids], "Int32"),
+                    "round_trip": pd.array([None if x is None else model.decode(x) == t for x, t in zip(ids, own)],
+                                           "boolean")})
 
-    found = docs.select("doc_id", encoded("text").alias("t"))
-    return found.select("doc_id", "t.token_ids", "t.n_tokens", "t.round_trip")
+    return docs.select("doc_id", "text").mapInPandas(
+        encoded, "doc_id long, token_ids array<int>, n_tokens int, round_trip boolean")
