@@ -106,8 +106,9 @@ def near_copies(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     top = F.array_max(F.transform("embedding", F.abs))
     scaled = F.transform("embedding", lambda x: x / top)
     unit = alike.select("id", scaled.alias("v")).withColumn("length", F.sqrt(dot(F.col("v"), F.col("v"))))
-    sides = pairs.join(unit.select(F.col("id").alias("a"), F.col("v").alias("x"), F.col("length").alias("p")), "a").join(
-        unit.select(F.col("id").alias("b"), F.col("v").alias("y"), F.col("length").alias("q")), "b")
+    one = unit.select(F.col("id").alias("a"), F.col("v").alias("x"), F.col("length").alias("p"))
+    two = unit.select(F.col("id").alias("b"), F.col("v").alias("y"), F.col("length").alias("q"))
+    sides = pairs.join(one, "a").join(two, "b")
     links = saved(sides.filter(dot(F.col("x"), F.col("y")) / (F.col("p") * F.col("q")) >= cosine).select("a", "b"),
                   "vector-links")
 

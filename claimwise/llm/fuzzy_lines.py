@@ -14,7 +14,7 @@ from claimwise.llm.groups import bucket_links, components, saved
 DENSE = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF"
 #: The 12 characters (fewer at the end) from the start of each word on.
 SHINGLE = rf"(?=(.{{1,12}}))(?:[{DENSE}]|[^\s{DENSE}]+)\s*"
-BANDS, ROWS = 5, 2
+BANDS, ROWS = 8, 3
 SIMILARITY = 0.8
 
 
@@ -23,6 +23,17 @@ def line_shingles(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
 
 
+def masks(number: int) -> list[int]:
+    """Constants that turn one hash of a shingle into ``number`` orders, by exclusive or.
+
+    The smallest value under a mask belongs to the hash nearest to the mask;
+    evenly spread masks so pick their shingles independently of each other.
+    """
+    spread = [int(k * 2**64 / number + 0x5851F42D4C957F2D) % 2**64 ^ (k * 0x14057B7EF767814F) % 2**56
+              for k in range(number)]
+    return [m - 2**64 if m >= 2**63 else m for m in spread]
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that isn't blank: its place (doc_id, line_no), trimmed text and 128-bit hash."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -39,8 +50,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int =
     shingles form bands; lines that share a band are compared by the exact
     Jaccard similarity of their shingles.  Of all lines connected by links of
     at least ``similarity``, the one in the smallest document (there the
-    first) stays.  Null texts have no lines.  With 5 bands of 2 rows a pair
-    at similarity 0.8 is compared with probability 0.994, at 0.9 with 0.9998.
+    first) stays.  Null texts have no lines.  With 8 bands of 3 rows a pair
+    at similarity 0.8 is compared with probability 0.997, at 0.9 with 0.99997.
     """
     docs = docs.select("doc_id", "text")
     merged = _lines(docs).groupBy("h", "g").agg(
@@ -49,22 +60,24 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int =
     signed = merged.select("h", "g", F.explode(line_shingles(F.col("line"))).alias("s")).select(
         "h", "g", F.xxhash64("s").alias("s"))
     signed = signed.groupBy("h", "g").agg(
-        *[F.min(F.xxhash64(F.lit(k), "s")).alias(f"m{k}") for k in range(bands * rows)])
+        *[F.min(F.col("s").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(masks(bands * rows))])
     keys = [F.xxhash64(F.lit(b), *[f"m{b * rows + r}" for r in range(rows)]) for b in range(bands)]
     lines = saved(merged.join(signed, ["h", "g"]).select(
-        F.monotonically_increasing_id().alias("id"), "h", "g", "line", "place", "copies", F.array(*keys).alias("bands")),
-        "distinct-lines")
+        F.monotonically_increasing_id().alias("id"), "h", "g", "line", "place", "copies",
+        F.array(*keys).alias("bands")), "distinct-lines")
 
     buckets = lines.select("id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     buckets = saved(buckets.join(shared, "bucket"), "line-buckets")
-    texts = saved(lines.join(buckets.select("id").distinct(), "id", "left_semi").select("id", "line"), "line-texts")
+    texts = saved(lines.join(buckets.select("id").distinct(), "id", "left_semi").select(
+        "id", F.transform(F.array_distinct(line_shingles(F.col("line"))), lambda s: F.xxhash64(s)).alias("shingles")),
+        "line-shingles")
 
     def alike(pairs: DataFrame) -> DataFrame:
-        sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a").join(
-            texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b")
-        sides = sides.select("a", "b", line_shingles(F.col("x")).alias("x"), line_shingles(F.col("y")).alias("y"))
-        return sides.filter(F.size(F.array_intersect("x", "y")) >= similarity * F.size(F.array_union("x", "y")))
+        sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
+            texts.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+        both = F.size(F.array_intersect("x", "y"))
+        return sides.filter(both >= similarity * (F.size("x") + F.size("y") - both))
 
     member = components(bucket_links(buckets, alike))
     first = member.join(lines.select("id", "place"), "id").groupBy("component").agg(F.min("place").alias("kept"))
@@ -87,4 +100,5 @@ def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__out"))
     text = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
     joined = docs.join(out, F.col("doc_id") == F.col("__id"), "left")
-    return joined.withColumn("text", F.when(F.col("__out").isNull(), F.col("text")).otherwise(text)).select(*docs.columns)
+    changed = F.when(F.col("__out").isNull(), F.col("text")).otherwise(text)
+    return joined.withColumn("text", changed).select(*docs.columns)

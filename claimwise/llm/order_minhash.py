@@ -114,7 +114,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return pd.Series([aligned_similarity(p, q) for p, q in zip(x, y)], dtype=float)
 
     docs = docs.select("doc_id", "text")
-    sketched = docs.filter("doc_id is not null and text is not null").mapInPandas(_sketch, "doc_id long, whole long, sketches array<long>")
+    sketched = docs.filter("doc_id is not null and text is not null").mapInPandas(
+        _sketch, "doc_id long, whole long, sketches array<long>")
     sketched = saved(sketched, "order-sketches")
     same = sketched.withColumn("h", F.xxhash64("sketches"))
     first = same.groupBy("whole", "h").agg(F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"))

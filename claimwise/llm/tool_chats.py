@@ -13,7 +13,7 @@ from claimwise.llm.groups import saved
 #: How an argument names the result of another call: {"$result": "id of the call"}.
 REFERENCE = r'"\$result"\s*:\s*"((?:[^"\\]|\\.)*)"'
 #: JSON schema types by the kind of value that they accept.
-KINDS = {"string": "STRING|VOID_STRING", "integer": "BIGINT", "number": r"BIGINT|DOUBLE|FLOAT|DECIMAL.*",
+KINDS = {"string": "STRING", "integer": "BIGINT", "number": r"BIGINT|DOUBLE|FLOAT|DECIMAL.*",
          "boolean": "BOOLEAN", "array": "ARRAY.*", "object": "OBJECT.*", "null": "VOID"}
 
 
@@ -95,16 +95,15 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     for results a missing call.  Null texts give messages without content,
     messages with a null conv_id are their own chat.
     """
-    calls = messages.select("conv_id", "turn", F.explode("tool_calls").alias("c")).select(
-        F.coalesce(F.col("conv_id"), F.lit(-1)).alias("conv_id"), "turn", F.coalesce("c.id", F.lit("")).alias("call_id"),
-        "c.name", "c.arguments")
+    rows = messages.withColumn("conv_id", F.coalesce(F.col("conv_id"), F.lit(-1)))
+    calls = rows.select("conv_id", "turn", F.explode("tool_calls").alias("c")).select(
+        "conv_id", "turn", F.coalesce("c.id", F.lit("")).alias("call_id"), "c.name", "c.arguments")
     # A repeated id keeps its first call; which one that is doesn't depend on the order of rows.
     calls = saved(calls.groupBy("conv_id", "call_id").agg(
         F.min(F.struct("turn", "name", "arguments")).alias("c"), F.count(F.lit(1)).alias("uses")).select(
         "conv_id", "call_id", "c.*", "uses"), "tool-calls")
-    rows = messages.withColumn("conv_id", F.coalesce(F.col("conv_id"), F.lit(-1)))
-    results = rows.filter("role = 'tool'").select("conv_id", "turn", F.coalesce("tool_call_id", F.lit("")).alias("call_id"),
-                                                  "text")
+    results = rows.filter("role = 'tool'").select(
+        "conv_id", "turn", F.coalesce("tool_call_id", F.lit("")).alias("call_id"), "text")
     keys = ["conv_id", "call_id"]
     answered = results.select(*keys).distinct().withColumn("answered", F.lit(True))
     found = calls.join(_levels(calls), keys, "left").join(_argument_errors(calls, tools), keys, "left").join(
@@ -113,11 +112,10 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.when(F.col("uses") > 1, "id used twice"), F.when(F.col("step").isNull(), "circle of references"),
         F.when(F.col("answered").isNull(), "no result")))
     late = F.coalesce("step", F.lit(2**31 - 1))
-    found = saved(found.select(*keys, "turn", "name", "arguments", late.alias("step"),
-                               F.concat(F.coalesce("errors", F.array().cast("array<string>")), problem).alias("errors")),
-                  "linked-calls")
-
     none = F.array().cast("array<string>")
+    errors = F.concat(F.coalesce("errors", none), problem)
+    found = saved(found.select(*keys, "turn", "name", "arguments", late.alias("step"), errors.alias("errors")),
+                  "linked-calls")
     line = lambda **fields: F.to_json(F.struct(*[fields[k].alias(k) for k in sorted(fields)]))
     plain = rows.filter("role is null or role <> 'tool'").select(
         "conv_id", "turn", F.lit(-1).alias("step"), F.lit("").alias("part"),

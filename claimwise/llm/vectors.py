@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """vec_id and embedding (array<double>) of the rows with an id whose vector isn't null or zero and has finite components only."""
+    """vec_id and embedding (array<double>) of the rows that can be compared.
+
+    These have an id and a vector that isn't null or zero and holds finite components only.
+    """
     out = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return out.filter(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    given = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
+    return out.filter(given & finite & F.exists("embedding", lambda x: x != 0))
