@@ -57,14 +57,12 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int =
     merged = _lines(docs).groupBy("h", "g").agg(
         F.first("line").alias("line"), F.min(F.struct("doc_id", "line_no")).alias("place"),
         F.count(F.lit(1)).alias("copies"))
-    signed = merged.select("h", "g", F.explode(line_shingles(F.col("line"))).alias("s")).select(
-        "h", "g", F.xxhash64("s").alias("s"))
-    signed = signed.groupBy("h", "g").agg(
-        *[F.min(F.col("s").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(masks(bands * rows))])
-    keys = [F.xxhash64(F.lit(b), *[f"m{b * rows + r}" for r in range(rows)]) for b in range(bands)]
-    lines = saved(merged.join(signed, ["h", "g"]).select(
-        F.monotonically_increasing_id().alias("id"), "h", "g", "line", "place", "copies",
-        F.array(*keys).alias("bands")), "distinct-lines")
+    hashed = merged.withColumn("s", F.transform(line_shingles(F.col("line")), lambda s: F.xxhash64(s)))
+    under = lambda mask: F.array_min(F.transform("s", lambda s: s.bitwiseXOR(F.lit(mask))))
+    least = [under(mask) for mask in masks(bands * rows)]
+    keys = [F.xxhash64(F.lit(b), *least[b * rows:(b + 1) * rows]) for b in range(bands)]
+    lines = saved(hashed.select(F.monotonically_increasing_id().alias("id"), "h", "g", "line", "place", "copies",
+                                F.array(*keys).alias("bands")), "distinct-lines")
 
     buckets = lines.select("id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from claimwise.sources.writers import job_folder, write_table
 
-# Leaders that each bucket has in the first, second and every later round.
-LEADERS = (1, 16, 64)
+# Leaders that each bucket has in the first rounds; the last number holds for all later ones.
+LEADERS = (1, 4, 16, 64)
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -47,6 +47,9 @@ def bucket_links(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame]) -
         settled = pairs.join(found, ["a", "b"], "left_semi").select("bucket", F.col("a").alias("id"))
         settled = settled.union(pairs.select("bucket", F.col("b").alias("id"))).distinct()
         left = pairs.select("bucket", F.col("a").alias("id")).distinct().join(settled, ["bucket", "id"], "left_anti")
+        if turn:
+            # From the second round on, who has found a copy in one bucket needs none in the others.
+            left = left.join(found.select(F.col("a").alias("id")).distinct(), "id", "left_anti").select("bucket", "id")
         buckets = saved(left, "bucket-rest")
         if buckets.isEmpty():
             return reduce(DataFrame.union, links).distinct()
