@@ -100,7 +100,7 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).cast("long").alias(f"_n{i}") for i, c in enumerate(cols)
+        F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)
     ]
     wide = df.agg(*aggs)
     pairs = F.array(
