@@ -8,19 +8,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.llm.groups import bucket_links, components, saved
+from claimwise.llm.groups import linked_components, saved
 
 #: Thai, Kana and Han write no spaces between words; each of their characters counts as a word.
 DENSE = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF"
-#: The 12 characters (fewer at the end) from the start of each word on.
-SHINGLE = rf"(?=(.{{1,12}}))(?:[{DENSE}]|[^\s{DENSE}]+)\s*"
+#: Where words start, but for the first of a line.
+WORD_START = rf"(?<=[\s{DENSE}])(?=\S)|(?=[{DENSE}])"
+#: Characters of a shingle.
+WIDTH = 12
 BANDS, ROWS = 8, 3
 SIMILARITY = 0.8
 
 
+def _words(line: Column) -> Column:
+    """The words of a line, each with the white space that follows it."""
+    ascii_only = F.octet_length(line) == F.length(line)
+    return F.when(ascii_only, F.split(line, r"(?<=\s)(?=\S)")).otherwise(F.split(line, WORD_START))
+
+
+def _shingle(words: Column, place: Column) -> Column:
+    """The characters from word number ``place`` (from 0) on."""
+    return F.substring(F.array_join(F.slice(words, place + 1, F.lit(WIDTH)), ""), 1, WIDTH)
+
+
 def line_shingles(line: Column) -> Column:
-    """The character shingles of a line."""
-    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+    """The character shingles of a line: 12 characters (fewer at the end) from the start of each word on."""
+    # The outer transform binds the words, which the inner one would otherwise split again for each shingle.
+    words = F.array(_words(line))
+    return F.get(F.transform(words, lambda ws: F.transform(ws, lambda w, n: _shingle(ws, n))), F.lit(0))
 
 
 def masks(number: int) -> list[int]:
@@ -50,41 +65,39 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int =
     shingles form bands; lines that share a band are compared by the exact
     Jaccard similarity of their shingles.  Of all lines connected by links of
     at least ``similarity``, the one in the smallest document (there the
-    first) stays.  Null texts have no lines.  With 8 bands of 3 rows a pair
+    first) stays.  Null texts have no lines; lines of documents without a
+    doc_id match equal lines only.  With 8 bands of 3 rows a pair
     at similarity 0.8 is compared with probability 0.997, at 0.9 with 0.99997.
     """
     docs = docs.select("doc_id", "text")
-    merged = _lines(docs).groupBy("h", "g").agg(
-        F.first("line").alias("line"), F.min(F.struct("doc_id", "line_no")).alias("place"),
-        F.count(F.lit(1)).alias("copies"))
-    hashed = merged.withColumn("s", F.transform(line_shingles(F.col("line")), lambda s: F.xxhash64(s)))
-    under = lambda mask: F.array_min(F.transform("s", lambda s: s.bitwiseXOR(F.lit(mask))))
-    least = [under(mask) for mask in masks(bands * rows)]
-    keys = [F.xxhash64(F.lit(b), *least[b * rows:(b + 1) * rows]) for b in range(bands)]
-    lines = saved(hashed.select(F.monotonically_increasing_id().alias("id"), "h", "g", "line", "place", "copies",
-                                F.array(*keys).alias("bands")), "distinct-lines")
-
-    buckets = lines.select("id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    buckets = saved(buckets.join(shared, "bucket"), "line-buckets")
-    texts = saved(lines.join(buckets.select("id").distinct(), "id", "left_semi").select(
-        "id", F.transform(F.array_distinct(line_shingles(F.col("line"))), lambda s: F.xxhash64(s)).alias("shingles")),
-        "line-shingles")
-
-    def alike(pairs: DataFrame) -> DataFrame:
-        sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
-            texts.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-        both = F.size(F.array_intersect("x", "y"))
-        return sides.filter(both >= similarity * (F.size("x") + F.size("y") - both))
-
-    member = components(bucket_links(buckets, alike))
-    first = member.join(lines.select("id", "place"), "id").groupBy("component").agg(F.min("place").alias("kept"))
-    grouped = lines.select("id", "h", "g", "place", "copies").join(
-        member.join(first, "component").select("id", "kept"), "id", "left")
-    grouped = grouped.withColumn("kept", F.coalesce("kept", "place")).filter("copies > 1 or kept <> place")
-    places = _lines(docs).select("doc_id", "line_no", "h", "g")
-    return places.join(grouped.select("h", "g", "kept"), ["h", "g"]).filter(
-        F.struct("doc_id", "line_no") != F.col("kept")).select(
+    # One row a shingle: the minima then are plain aggregates, combined before the shuffle, which carries no text.
+    each = _lines(docs).select("doc_id", "h", "g", _words(F.col("line")).alias("words"))
+    each = each.select("doc_id", "h", "g", "words", F.posexplode("words").alias("n", "word"))
+    each = each.withColumn("s", F.xxhash64(_shingle(F.col("words"), F.col("n"))))
+    least = [F.min(F.col("s").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(masks(bands * rows))]
+    merged = each.groupBy("h", "g").agg(
+        F.min("doc_id").alias("doc_id"), F.count_if(F.col("n") == 0).alias("copies"), *least)
+    keys = [F.xxhash64(F.lit(b), *[f"m{k}" for k in range(b * rows, (b + 1) * rows)]) for b in range(bands)]
+    lines = saved(merged.select(F.monotonically_increasing_id().alias("id"), "h", "g", "doc_id", "copies",
+                                F.array(*keys).alias("keys")), "distinct-lines")
+
+    def shingles(ids: DataFrame) -> DataFrame:
+        wanted = saved(lines.select("id", "h", "g", "doc_id").join(ids, "id", "left_semi"), "compared-lines")
+        texts = _lines(docs).join(wanted, ["doc_id", "h", "g"]).select("id", "line").dropDuplicates(["id"])
+        return texts.select("id", F.transform(F.array_distinct(line_shingles(F.col("line"))),
+                                              lambda s: F.xxhash64(s)).alias("content"))
+
+    def alike(x: Column, y: Column) -> Column:
+        both = F.size(F.array_intersect(x, y))
+        return both >= similarity * (F.size(x) + F.size(y) - both)
+
+    member = linked_components(lines.select("id", "keys"), bands, shingles, alike)
+    grouped = lines.select("id", "h", "g", "copies").join(member, "id", "left").filter(
+        "copies > 1 or component is not null").select("h", "g", F.coalesce("component", "id").alias("line_group"))
+    places = saved(_lines(docs).select("doc_id", "line_no", "h", "g").join(saved(grouped, "repeated-lines"), ["h", "g"])
+                   .select("line_group", "doc_id", "line_no"), "repeated-places")
+    first = places.groupBy("line_group").agg(F.min(F.struct("doc_id", "line_no")).alias("kept"))
+    return places.join(first, "line_group").filter(F.struct("doc_id", "line_no") != F.col("kept")).select(
         "doc_id", "line_no", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no"))
 
 

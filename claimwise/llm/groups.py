@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwise.sources.writers import job_folder, write_table
 
-# Leaders that each bucket has in the first rounds; the last number holds for all later ones.
-LEADERS = (1, 4, 16, 64)
+# Leaders that each bucket has in its rounds; the last number holds for all later ones.
+LEADERS = (1, 8, 64)
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -19,41 +18,63 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, job_folder(df.sparkSession, name))
 
 
-def bucket_links(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Verified links (a, b) among the items that share a bucket, without comparing all pairs.
+def linked_components(items: DataFrame, keys: int, contents: Callable[[DataFrame], DataFrame],
+                      alike: Callable[[Column, Column], Column]) -> DataFrame:
+    """(id, component) of the items that links connect, without comparing all pairs of a bucket.
 
-    ``buckets`` has columns ``bucket`` and ``id``; ``verify`` takes distinct
-    pairs (a, b) and returns those that are links.  In each round the
-    smallest ids of a bucket lead it and every other item is compared with
-    the leaders.  Items that match a leader are settled; the others meet new
-    leaders in the next round, until no bucket holds two unsettled items.  A
-    group of copies so costs one comparison a member, and no bucket is cut.
+    ``items`` has a unique ``id`` and an array ``keys`` of so many hashes;
+    items with an equal key share a bucket.  ``contents`` returns (id,
+    content) for a table of ids, and ``alike`` tells from two contents whether
+    they are a link.  In each round, some items of every bucket lead it and
+    are compared with the others.  Who matches a leader is settled in this
+    bucket; the others meet new leaders, until none is left.  The first few
+    keys gather large groups, so that under the other keys, which compare only
+    what isn't connected yet, most members have nothing to do: a group costs a
+    few comparisons a member, and no bucket is cut.  Leaders are drawn anew in
+    each bucket, so an item meets different members of a group.  Not compared
+    are an item settled in a bucket and one that isn't, unless another bucket
+    brings them together.
     """
-    links, turn = [], 0
-    while True:
-        if turn == 0:
-            lead = buckets.groupBy("bucket").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n"))
-            lead = lead.filter("n > 1").drop("n")
-        else:
-            order = Window.partitionBy("bucket").orderBy("id")
-            lead = buckets.withColumn("place", F.row_number().over(order))
-            lead = lead.filter(F.col("place") <= LEADERS[min(turn, len(LEADERS) - 1)])
-            lead = lead.select("bucket", F.col("id").alias("b"))
-        pairs = saved(buckets.join(lead, "bucket").filter("id > b").select("bucket", F.col("id").alias("a"), "b"),
-                      "bucket-pairs")
-        found = saved(verify(pairs.select("a", "b").distinct()).select("a", "b"), "bucket-links")
-        links.append(found)
-        # Leaders are settled: whoever is larger has been compared with them.
-        settled = pairs.join(found, ["a", "b"], "left_semi").select("bucket", F.col("a").alias("id"))
-        settled = settled.union(pairs.select("bucket", F.col("b").alias("id"))).distinct()
-        left = pairs.select("bucket", F.col("a").alias("id")).distinct().join(settled, ["bucket", "id"], "left_anti")
-        if turn:
-            # From the second round on, who has found a copy in one bucket needs none in the others.
-            left = left.join(found.select(F.col("a").alias("id")).distinct(), "id", "left_anti").select("bucket", "id")
-        buckets = saved(left, "bucket-rest")
-        if buckets.isEmpty():
-            return reduce(DataFrame.union, links).distinct()
-        turn += 1
+    links = items.sparkSession.createDataFrame([], "a long, b long")
+    member = items.sparkSession.createDataFrame([], "id long, component long")
+    component = F.coalesce("component", "id").alias("component")
+    early = max(1, keys // 8)
+    for start, length in ((1, early), (early + 1, keys - early)):
+        known = items.join(member, "id", "left").select("id", component, F.slice("keys", start, length).alias("keys"))
+        buckets = known.select("id", "component", F.explode("keys").alias("bucket"))
+        texts, turn = None, 0
+        while True:
+            buckets = buckets.withColumn("place", F.xxhash64("bucket", "id"))
+            if turn == 0:
+                lead = buckets.groupBy("bucket").agg(
+                    F.min("place").alias("first"), F.min_by("id", "place").alias("b"),
+                    F.min_by("component", "place").alias("to"), F.min("component").alias("low"),
+                    F.max("component").alias("high")).filter("low < high").drop("low", "high")
+            else:
+                order = Window.partitionBy("bucket").orderBy("place")
+                lead = buckets.withColumn("n", F.row_number().over(order)).filter(
+                    F.col("n") <= LEADERS[min(turn, len(LEADERS) - 1)])
+                lead = lead.select("bucket", F.col("place").alias("first"), F.col("id").alias("b"),
+                                   F.col("component").alias("to"))
+            pairs = saved(buckets.join(lead, "bucket").filter("place > first and component <> to").select(
+                "bucket", "component", F.col("id").alias("a"), "b"), "bucket-pairs")
+            if pairs.isEmpty():
+                break
+            if texts is None:
+                ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
+                texts = saved(contents(ids), "compared-contents")
+            sides = pairs.select("a", "b").distinct().join(
+                texts.select(F.col("id").alias("a"), F.col("content").alias("x")), "a").join(
+                texts.select(F.col("id").alias("b"), F.col("content").alias("y")), "b")
+            found = saved(sides.filter(alike(F.col("x"), F.col("y"))).select("a", "b"), "bucket-links")
+            links = links.union(found)
+            # Leaders have met everybody in their buckets, and who matches one is settled.
+            settled = pairs.join(found, ["a", "b"], "left_semi").select("bucket", "a").union(pairs.select("bucket", "b"))
+            buckets = saved(pairs.select("bucket", "component", "a").distinct().join(
+                settled.distinct(), ["bucket", "a"], "left_anti").withColumnRenamed("a", "id"), "bucket-rest")
+            turn += 1
+        member = components(links)
+    return member
 
 
 def components(links: DataFrame) -> DataFrame:

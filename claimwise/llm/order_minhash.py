@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwise.llm.groups import bucket_links, components, saved
+from claimwise.llm.groups import linked_components, saved
 from claimwise.llm.text_arrays import mixed, shingles, slices, span_hashes
 
 WORDS, SIMILARITY = 5, 0.8
@@ -121,19 +121,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = same.groupBy("whole", "h").agg(F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"))
     copies = same.select("doc_id", "whole", "h").join(first.select("whole", "h", "id"), ["whole", "h"])
 
-    buckets = first.select("id", F.posexplode("sketches").alias("k", "s")).select(
-        "id", F.xxhash64("k", "s").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    buckets = saved(buckets.join(shared, "bucket"), "text-buckets")
-    texts = saved(docs.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"),
-                  "likely-copies")
+    first = saved(first.select("id", F.col("sketches").alias("keys")), "different-texts")
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        sides = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a").join(
-            texts.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
-        return sides.filter(similarity("x", "y") >= SIMILARITY)
+    def texts(ids: DataFrame) -> DataFrame:
+        return docs.select(F.col("doc_id").alias("id"), F.col("text").alias("content")).join(ids, "id", "left_semi")
 
-    groups = components(bucket_links(buckets, alike))
+    groups = linked_components(first, SKETCHES, texts, lambda x, y: similarity(x, y) >= SIMILARITY)
     found = copies.join(groups, "id", "left").groupBy("doc_id").agg(
         F.min(F.coalesce("component", "id")).alias("group_id"))
     return docs.select("doc_id").join(found, "doc_id", "left").select(

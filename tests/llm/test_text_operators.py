@@ -42,12 +42,15 @@ def test_components_match_plain_union_find(spark):
     assert groups.components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_bucket_links_reach_every_member_of_unlike_groups(spark):
-    # One bucket holds 40 groups of three; ids link if their hundreds agree.
+@pytest.mark.parametrize("keys", [1, 8])
+def test_links_reach_every_member_of_unlike_groups(spark, keys):
+    # One bucket holds 40 groups of three, another one a single item; ids link if their hundreds agree.
     ids = [100 * g + k for g in range(40) for k in range(3)]
-    buckets = spark.createDataFrame([(1, i) for i in ids] + [(2, 5)], "bucket long, id long")
-    links = groups.bucket_links(buckets, lambda pairs: pairs.filter("a div 100 = b div 100"))
-    assert groups.components(links).count() == len(ids)
+    rows = [(i, [1] + [1000 * k + i for k in range(1, keys)]) for i in ids] + [(7777, [2] * keys)]
+    items = spark.createDataFrame(rows, "id long, keys array<long>")
+    found = groups.linked_components(items, keys, lambda ids: ids.select("id", (ids.id / 100).cast("long").alias("content")),
+                                     lambda x, y: x == y)
+    assert {x.id: x.component for x in found.collect()} == {i: i - i % 100 for i in ids}
 
 
 def test_near_duplicates(spark):
