@@ -30,3 +30,8 @@ def exact_mean(c, scale: int) -> Column:
     """
     x = F.col(c) if isinstance(c, str) else c
     return F.round(F.avg(x.cast("decimal(30,6)")), scale).cast("double")
+
+
+def exact_sum(column: str) -> Column:
+    """Sum of a double column in decimals (10 places), so that the order of the rows can't change it."""
+    return F.sum(F.col(column).cast("decimal(28,10)")).cast("double")

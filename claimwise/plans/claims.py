@@ -238,8 +238,7 @@ def claims_run_out(claims: DataFrame) -> DataFrame:
     Each claim line counts once, at its first arrival (smallest
     ``loaded_at``) with the service start of that first version.  The lag is
     the number of calendar months from the service month to the arrival
-    month (the arrival date of a load time is taken in the session time
-    zone; load times are stored in UTC).  ``cumulative_share`` is the share of the service month's lines
+    month (of the load time in UTC, whatever the session's time zone).  ``cumulative_share`` is the share of the service month's lines
     that had arrived by that lag: the run-out curve that says when a period's
     claims are complete enough to score.  First versions are found with an
     aggregate that combines map-side, and the curve window runs over the
@@ -249,7 +248,7 @@ def claims_run_out(claims: DataFrame) -> DataFrame:
         F.min_by(F.struct("srv_start_dt", "loaded_at"), F.col("loaded_at")).alias("_f")
     )
     service = F.trunc(F.col("_f.srv_start_dt"), "month")
-    arrival = F.trunc(F.to_date(F.col("_f.loaded_at")), "month")
+    arrival = F.trunc(F.to_date(F.to_utc_timestamp("_f.loaded_at", F.current_timezone())), "month")
     lag = ((F.year(arrival) - F.year(service)) * 12 + F.month(arrival) - F.month(service)).cast("int")
     counts = first.groupBy(service.alias("srv_month"), lag.alias("lag_months")).agg(F.count(F.lit(1)).alias("lines"))
     month = Window.partitionBy("srv_month")

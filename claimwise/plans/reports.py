@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.functions.bins import right_closed_bin, right_closed_label
+from claimwise.functions.numbers import exact_sum
 from claimwise.operators.relational import broadcast_if_small
 from claimwise.operators.stats import exact_quantiles, value_counts
 from claimwise.plans.scoring import METAL_COLUMNS, member_variables
@@ -28,7 +29,7 @@ def score_by_variable(variables: DataFrame, rule_vars: DataFrame, factors_long:
     sets = both.groupBy("pat_id").agg(F.collect_set("variable").alias("_vars"))
     v = sets.select("pat_id", F.explode("_vars").alias("variable"))
     f = broadcast_if_small(factors_long.select("variable", "metal", "coeff"), 1_000_000)
-    return v.join(f, "variable", "inner").groupBy("pat_id", "metal").agg(F.sum("coeff").alias("score"))
+    return v.join(f, "variable", "inner").groupBy("pat_id", "metal").agg(exact_sum("coeff").alias("score"))
 
 
 def score_slice(final: DataFrame, lo: float = 2.0, hi: float = 10.0, plan: str = "silver") -> DataFrame:

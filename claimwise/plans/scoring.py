@@ -24,6 +24,7 @@ from claimwise.functions.conditions import (
     parse_age_condition,
 )
 from claimwise.functions.dates import age_elapsed
+from claimwise.functions.numbers import exact_sum
 from claimwise.operators.ranges import step_lookup
 from claimwise.operators.relational import broadcast_if_small, first_per_key
 from claimwise.operators.rules import apply_ordered_rules
@@ -138,7 +139,9 @@ def apply_rules(variables: DataFrame, held: DataFrame, rules: DataFrame) -> Data
     flags = held.groupBy("pat_id").agg(F.collect_set("hcc").alias("flags"))
     m = people.join(flags, "pat_id", "inner")
     folded = apply_ordered_rules(m, rules.filter(F.col("parsed")))
-    return folded.select("pat_id", "model", F.explode("flags").alias("variable")).distinct()
+    # A plain explode would add a filter on the size of the folded set, and so run the fold again.
+    each = folded.select("pat_id", "model", F.explode_outer("flags").alias("variable"))
+    return each.filter(F.col("variable").isNotNull()).distinct()
 
 
 def member_variables(variables: DataFrame, rule_vars: DataFrame) -> DataFrame:
@@ -176,7 +179,7 @@ def score_breakdown(variables: DataFrame, rule_vars: DataFrame, wide_factors: Da
 def risk_scores(breakdown: DataFrame) -> DataFrame:
     """Sum of coefficients per member, model, gender, age and use flag for each metal."""
     keys = ["pat_id", "model", "pat_gender", "pat_age", "is_used"]
-    return breakdown.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in METAL_COLUMNS])
+    return breakdown.groupBy(*keys).agg(*[exact_sum(c).alias(c) for c in METAL_COLUMNS])
 
 
 def one_row_per_member(scores: DataFrame) -> DataFrame:

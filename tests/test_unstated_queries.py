@@ -169,3 +169,14 @@ def test_written_jobs_read_back(spark, base):
     assert tables["factors_long"] == queries.build_factors_long(spark, base).count()
     variance = queries.provider_pca_job(spark, base).collect()
     assert variance and abs(sum(r.proportion for r in variance) - variance[-1].cumulative) < 1e-9
+
+
+def test_scores_on_a_break_are_exact_in_any_order(spark):
+    from claimwise.plans.scoring import METAL_COLUMNS, risk_scores
+
+    parts = [0.7, 0.1, 0.3, 0.6, 0.2, 0.1]
+    for order in (parts, parts[::-1], sorted(parts)):
+        rows = [("m", "Adult", "F", 40, True, *[x] * len(METAL_COLUMNS)) for x in order]
+        columns = ["pat_id", "model", "pat_gender", "pat_age", "is_used", *METAL_COLUMNS]
+        found = risk_scores(spark.createDataFrame(rows, columns).repartition(3)).first()
+        assert [found[c] for c in METAL_COLUMNS] == [2.0] * len(METAL_COLUMNS)
