@@ -12,30 +12,20 @@ from claimwise.llm.groups import linked_components, saved
 
 #: Thai, Kana and Han write no spaces between words; each of their characters counts as a word.
 DENSE = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF"
-#: Where words start, but for the first of a line.
-WORD_START = rf"(?<=[\s{DENSE}])(?=\S)|(?=[{DENSE}])"
 #: Characters of a shingle.
 WIDTH = 12
+#: A word and the white space after it; the group holds the characters from the word's start on.
+WORD = rf"(?s)(?=(.{{1,{WIDTH}}}))(?:[{DENSE}]|[^\s{DENSE}]++)\s*+"
 BANDS, ROWS = 8, 3
 SIMILARITY = 0.8
 
 
-def _words(line: Column) -> Column:
-    """The words of a line, each with the white space that follows it."""
-    ascii_only = F.octet_length(line) == F.length(line)
-    return F.when(ascii_only, F.split(line, r"(?<=\s)(?=\S)")).otherwise(F.split(line, WORD_START))
-
-
-def _shingle(words: Column, place: Column) -> Column:
-    """The characters from word number ``place`` (from 0) on."""
-    return F.substring(F.array_join(F.slice(words, place + 1, F.lit(WIDTH)), ""), 1, WIDTH)
-
-
 def line_shingles(line: Column) -> Column:
-    """The character shingles of a line: 12 characters (fewer at the end) from the start of each word on."""
-    # The outer transform binds the words, which the inner one would otherwise split again for each shingle.
-    words = F.array(_words(line))
-    return F.get(F.transform(words, lambda ws: F.transform(ws, lambda w, n: _shingle(ws, n))), F.lit(0))
+    """The character shingles of a line: 12 characters (fewer at the end) from the start of each word on.
+
+    Each word is replaced by its shingle and a line feed, which no line holds, so one pass finds them all.
+    """
+    return F.split(F.rtrim(F.regexp_replace(line, WORD, "$1\n"), F.lit("\n")), "\n")
 
 
 def masks(number: int) -> list[int]:
@@ -71,9 +61,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int =
     """
     docs = docs.select("doc_id", "text")
     # One row a shingle: the minima then are plain aggregates, combined before the shuffle, which carries no text.
-    each = _lines(docs).select("doc_id", "h", "g", _words(F.col("line")).alias("words"))
-    each = each.select("doc_id", "h", "g", "words", F.posexplode("words").alias("n", "word"))
-    each = each.withColumn("s", F.xxhash64(_shingle(F.col("words"), F.col("n"))))
+    each = _lines(docs).select("doc_id", "h", "g", F.posexplode(line_shingles(F.col("line"))).alias("n", "shingle"))
+    each = each.select("doc_id", "h", "g", "n", F.xxhash64("shingle").alias("s"))
     least = [F.min(F.col("s").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(masks(bands * rows))]
     merged = each.groupBy("h", "g").agg(
         F.min("doc_id").alias("doc_id"), F.count_if(F.col("n") == 0).alias("copies"), *least)
@@ -91,7 +80,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int =
         both = F.size(F.array_intersect(x, y))
         return both >= similarity * (F.size(x) + F.size(y) - both)
 
-    member = linked_components(lines.select("id", "keys"), bands, shingles, alike)
+    member = linked_components(lines.select("id", "keys"), shingles, alike)
     grouped = lines.select("id", "h", "g", "copies").join(member, "id", "left").filter(
         "copies > 1 or component is not null").select("h", "g", F.coalesce("component", "id").alias("line_group"))
     places = saved(_lines(docs).select("doc_id", "line_no", "h", "g").join(saved(grouped, "repeated-lines"), ["h", "g"])

@@ -11,70 +11,60 @@ from claimwise.sources.writers import job_folder, write_table
 
 # Leaders that each bucket has in its rounds; the last number holds for all later ones.
 LEADERS = (1, 8, 64)
+#: Spark removes the shuffle files of a query as it ends; what ``saved`` returns is read from its own files.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder below the shared checkpoint folder and read back."""
-    return write_table(df, job_folder(df.sparkSession, name))
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP)
+    conf.set(CLEANUP, "true")
+    try:
+        return write_table(df, job_folder(df.sparkSession, name))
+    finally:
+        conf.set(CLEANUP, before)
 
 
-def linked_components(items: DataFrame, keys: int, contents: Callable[[DataFrame], DataFrame],
+def linked_components(items: DataFrame, contents: Callable[[DataFrame], DataFrame],
                       alike: Callable[[Column, Column], Column]) -> DataFrame:
     """(id, component) of the items that links connect, without comparing all pairs of a bucket.
 
-    ``items`` has a unique ``id`` and an array ``keys`` of so many hashes;
-    items with an equal key share a bucket.  ``contents`` returns (id,
-    content) for a table of ids, and ``alike`` tells from two contents whether
-    they are a link.  In each round, some items of every bucket lead it and
-    are compared with the others.  Who matches a leader is settled in this
-    bucket; the others meet new leaders, until none is left.  The first few
-    keys gather large groups, so that under the other keys, which compare only
-    what isn't connected yet, most members have nothing to do: a group costs a
-    few comparisons a member, and no bucket is cut.  Leaders are drawn anew in
-    each bucket, so an item meets different members of a group.  Not compared
-    are an item settled in a bucket and one that isn't, unless another bucket
-    brings them together.
+    ``items`` has a unique ``id`` and an array ``keys`` of hashes; items with
+    an equal key share a bucket.  ``contents`` returns (id, content) for a
+    table of ids, and ``alike`` tells from two contents whether they are a
+    link.  In each round, the next few items of every bucket lead it and are
+    compared with all that come after them, but for those that links connect
+    to them already.  Buckets whose remaining items are all connected are
+    done.  So two items of a bucket end up either connected or compared, and
+    a group of copies costs a few comparisons a member.  Leaders are drawn
+    anew in each bucket, so an item meets different members of a group.
     """
-    links = items.sparkSession.createDataFrame([], "a long, b long")
+    each = items.select("id", F.explode("keys").alias("bucket"))
+    shared = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
+    rest = saved(each.join(shared, "bucket").withColumn("place", F.xxhash64("bucket", "id")), "shared-buckets")
+    texts = saved(contents(rest.select("id").distinct()), "compared-contents")
     member = items.sparkSession.createDataFrame([], "id long, component long")
-    component = F.coalesce("component", "id").alias("component")
-    early = max(1, keys // 8)
-    for start, length in ((1, early), (early + 1, keys - early)):
-        known = items.join(member, "id", "left").select("id", component, F.slice("keys", start, length).alias("keys"))
-        buckets = known.select("id", "component", F.explode("keys").alias("bucket"))
-        texts, turn = None, 0
-        while True:
-            buckets = buckets.withColumn("place", F.xxhash64("bucket", "id"))
-            if turn == 0:
-                lead = buckets.groupBy("bucket").agg(
-                    F.min("place").alias("first"), F.min_by("id", "place").alias("b"),
-                    F.min_by("component", "place").alias("to"), F.min("component").alias("low"),
-                    F.max("component").alias("high")).filter("low < high").drop("low", "high")
-            else:
-                order = Window.partitionBy("bucket").orderBy("place")
-                lead = buckets.withColumn("n", F.row_number().over(order)).filter(
-                    F.col("n") <= LEADERS[min(turn, len(LEADERS) - 1)])
-                lead = lead.select("bucket", F.col("place").alias("first"), F.col("id").alias("b"),
-                                   F.col("component").alias("to"))
-            pairs = saved(buckets.join(lead, "bucket").filter("place > first and component <> to").select(
-                "bucket", "component", F.col("id").alias("a"), "b"), "bucket-pairs")
-            if pairs.isEmpty():
-                break
-            if texts is None:
-                ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
-                texts = saved(contents(ids), "compared-contents")
-            sides = pairs.select("a", "b").distinct().join(
-                texts.select(F.col("id").alias("a"), F.col("content").alias("x")), "a").join(
-                texts.select(F.col("id").alias("b"), F.col("content").alias("y")), "b")
-            found = saved(sides.filter(alike(F.col("x"), F.col("y"))).select("a", "b"), "bucket-links")
-            links = links.union(found)
-            # Leaders have met everybody in their buckets, and who matches one is settled.
-            settled = pairs.join(found, ["a", "b"], "left_semi").select("bucket", "a").union(pairs.select("bucket", "b"))
-            buckets = saved(pairs.select("bucket", "component", "a").distinct().join(
-                settled.distinct(), ["bucket", "a"], "left_anti").withColumnRenamed("a", "id"), "bucket-rest")
-            turn += 1
-        member = components(links)
-    return member
+    turn = 0
+    while True:
+        known = rest.join(member, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        known = saved(known.join(mixed.filter("low < high").select("bucket"), "bucket"), "open-buckets")
+        order = Window.partitionBy("bucket").orderBy("place", "id")
+        lead = known.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= LEADERS[min(turn, len(LEADERS) - 1)])
+        lead = saved(lead.select("bucket", F.col("place").alias("first"), F.col("id").alias("b"),
+                                 F.col("component").alias("to")), "bucket-leaders")
+        pairs = known.join(lead, "bucket").filter("place > first and component <> to")
+        pairs = saved(pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct(), "bucket-pairs")
+        if pairs.isEmpty():
+            return member
+        sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("content").alias("x")), "a").join(
+            texts.select(F.col("id").alias("b"), F.col("content").alias("y")), "b")
+        found = sides.filter(alike(F.col("x"), F.col("y"))).select("a", "b")
+        member = components(member.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found))
+        last = lead.groupBy("bucket").agg(F.max("first").alias("last"))
+        rest = known.join(last, "bucket").filter("place > last").select("bucket", "id", "place")
+        turn += 1
 
 
 def components(links: DataFrame) -> DataFrame:

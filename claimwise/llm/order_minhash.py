@@ -126,7 +126,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def texts(ids: DataFrame) -> DataFrame:
         return docs.select(F.col("doc_id").alias("id"), F.col("text").alias("content")).join(ids, "id", "left_semi")
 
-    groups = linked_components(first, SKETCHES, texts, lambda x, y: similarity(x, y) >= SIMILARITY)
+    groups = linked_components(first, texts, lambda x, y: similarity(x, y) >= SIMILARITY)
     found = copies.join(groups, "id", "left").groupBy("doc_id").agg(
         F.min(F.coalesce("component", "id")).alias("group_id"))
     return docs.select("doc_id").join(found, "doc_id", "left").select(

@@ -48,7 +48,7 @@ def test_links_reach_every_member_of_unlike_groups(spark, keys):
     ids = [100 * g + k for g in range(40) for k in range(3)]
     rows = [(i, [1] + [1000 * k + i for k in range(1, keys)]) for i in ids] + [(7777, [2] * keys)]
     items = spark.createDataFrame(rows, "id long, keys array<long>")
-    found = groups.linked_components(items, keys, lambda ids: ids.select("id", (ids.id / 100).cast("long").alias("content")),
+    found = groups.linked_components(items, lambda ids: ids.select("id", (ids.id / 100).cast("long").alias("content")),
                                      lambda x, y: x == y)
     assert {x.id: x.component for x in found.collect()} == {i: i - i % 100 for i in ids}
 
