@@ -15,7 +15,8 @@ DENSE = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF"
 #: Characters of a shingle.
 WIDTH = 12
 #: A word and the white space after it; the group holds the characters from the word's start on.
-WORD = rf"(?s)(?=(.{{1,{WIDTH}}}))(?:[{DENSE}]|[^\s{DENSE}]++)\s*+"
+#: Most characters lie in the first range, which is quicker to test than all of the others.
+WORD = rf"(?s)(?=(.{{1,{WIDTH}}}))(?:[!-\u0DFF]++[^\s{DENSE}]*+|[{DENSE}]|[^\s{DENSE}]++)\s*+"
 BANDS, ROWS = 8, 3
 SIMILARITY = 0.8
 

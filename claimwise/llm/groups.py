@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from claimwise.sources.writers import job_folder, write_table
 
-# Leaders that each bucket has in its rounds; the last number holds for all later ones.
-LEADERS = (1, 8, 64)
+#: A bucket has one leader in the first round, and in each later one so many times more.
+GROWTH = 30
 #: Spark removes the shuffle files of a query as it ends; what ``saved`` returns is read from its own files.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -37,12 +37,13 @@ def linked_components(items: DataFrame, contents: Callable[[DataFrame], DataFram
     compared with all that come after them, but for those that links connect
     to them already.  Buckets whose remaining items are all connected are
     done.  So two items of a bucket end up either connected or compared, and
-    a group of copies costs a few comparisons a member.  Leaders are drawn
-    anew in each bucket, so an item meets different members of a group.
+    a group of copies costs a few comparisons a member.  All buckets take
+    their leaders in the same random order, so that most buckets of a group
+    share a few leaders and repeat the same comparisons, made once.
     """
     each = items.select("id", F.explode("keys").alias("bucket"))
     shared = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    rest = saved(each.join(shared, "bucket").withColumn("place", F.xxhash64("bucket", "id")), "shared-buckets")
+    rest = saved(each.join(shared, "bucket").withColumn("place", F.xxhash64("id")), "shared-buckets")
     texts = saved(contents(rest.select("id").distinct()), "compared-contents")
     member = items.sparkSession.createDataFrame([], "id long, component long")
     turn = 0
@@ -51,7 +52,7 @@ def linked_components(items: DataFrame, contents: Callable[[DataFrame], DataFram
         mixed = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         known = saved(known.join(mixed.filter("low < high").select("bucket"), "bucket"), "open-buckets")
         order = Window.partitionBy("bucket").orderBy("place", "id")
-        lead = known.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= LEADERS[min(turn, len(LEADERS) - 1)])
+        lead = known.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= GROWTH**turn)
         lead = saved(lead.select("bucket", F.col("place").alias("first"), F.col("id").alias("b"),
                                  F.col("component").alias("to")), "bucket-leaders")
         pairs = known.join(lead, "bucket").filter("place > first and component <> to")
@@ -60,8 +61,9 @@ def linked_components(items: DataFrame, contents: Callable[[DataFrame], DataFram
             return member
         sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("content").alias("x")), "a").join(
             texts.select(F.col("id").alias("b"), F.col("content").alias("y")), "b")
-        found = sides.filter(alike(F.col("x"), F.col("y"))).select("a", "b")
-        member = components(member.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found))
+        found = saved(sides.filter(alike(F.col("x"), F.col("y"))).select("a", "b"), "bucket-links")
+        if not found.isEmpty():
+            member = components(member.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found))
         last = lead.groupBy("bucket").agg(F.max("first").alias("last"))
         rest = known.join(last, "bucket").filter("place > last").select("bucket", "id", "place")
         turn += 1

@@ -66,7 +66,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                     "sketches": list(found)})
 
 
-@lru_cache(maxsize=32)
+@lru_cache(maxsize=512)
 def _runs(text: str) -> np.ndarray:
     return shingles([text], WORDS)[0]
 
