@@ -10,23 +10,17 @@ from pyspark.sql import functions as F
 
 from claimwise.llm.groups import linked_components, saved
 
-#: Thai, Kana and Han write no spaces between words; each of their characters counts as a word.
-DENSE = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF"
 #: Characters of a shingle.
-WIDTH = 12
-#: A word and the white space after it; the group holds the characters from the word's start on.
-#: Most characters lie in the first range, which is quicker to test than all of the others.
-WORD = rf"(?s)(?=(.{{1,{WIDTH}}}))(?:[!-\u0DFF]++[^\s{DENSE}]*+|[{DENSE}]|[^\s{DENSE}]++)\s*+"
+WIDTH = 5
+#: Matches at every place where a shingle starts; the group holds the shingle.  A shorter line is one shingle.
+SHINGLE = rf"(?s)(?=(.{{{WIDTH}}}|\A.{{1,{WIDTH - 1}}}\z))."
 BANDS, ROWS = 8, 3
 SIMILARITY = 0.8
 
 
 def line_shingles(line: Column) -> Column:
-    """The character shingles of a line: 12 characters (fewer at the end) from the start of each word on.
-
-    Each word is replaced by its shingle and a line feed, which no line holds, so one pass finds them all.
-    """
-    return F.split(F.rtrim(F.regexp_replace(line, WORD, "$1\n"), F.lit("\n")), "\n")
+    """The character shingles of a line: every run of 5 characters, overlapping; the whole line if it is shorter."""
+    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
 
 
 def masks(number: int) -> list[int]:
@@ -79,7 +73,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int =
 
     def alike(x: Column, y: Column) -> Column:
         both = F.size(F.array_intersect(x, y))
-        return both >= similarity * (F.size(x) + F.size(y) - both)
+        # Sets whose sizes differ too much can't agree; most pairs end here.
+        near = F.least(F.size(x), F.size(y)) >= similarity * F.greatest(F.size(x), F.size(y))
+        return near & (both >= similarity * (F.size(x) + F.size(y) - both))
 
     member = linked_components(lines.select("id", "keys"), shingles, alike)
     grouped = lines.select("id", "h", "g", "copies").join(member, "id", "left").filter(

@@ -77,8 +77,7 @@ def test_aligned_similarity_is_the_share_of_runs_in_order():
 
 
 def shingle_set(line):
-    starts = [i for i, c in enumerate(line) if not c.isspace() and (i == 0 or line[i - 1].isspace())]
-    return {line[i:i + 12] for i in starts}
+    return {line[i:i + 5] for i in range(max(1, len(line) - 4))}
 
 
 def test_repeated_lines_match_all_pairs(spark):
@@ -110,10 +109,20 @@ def test_repeated_lines_match_all_pairs(spark):
     assert fuzzy_lines.repeated_lines(documents(spark, [])).count() == 0
 
 
-def test_line_shingles_count_characters_of_scripts_without_blanks(spark):
-    row = spark.createDataFrame([("ab cd", "人口 x")], "a string, b string")
-    found = row.select(fuzzy_lines.line_shingles(row.a), fuzzy_lines.line_shingles(row.b)).first()
-    assert list(found) == [["ab cd", "cd"], ["人口 x", "口 x", "x"]]
+def test_line_shingles_are_all_runs_of_five_characters(spark):
+    lines = ["ab cdef", "人口 x", "人口🙂人口人口", "abcde", "x"]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string")
+    found = [r[0] for r in rows.select(fuzzy_lines.line_shingles(rows.line)).collect()]
+    assert found == [[x[i:i + 5] for i in range(max(1, len(x) - 4))] for x in lines]
+
+
+def test_lines_of_one_long_word_are_compared_whole(spark):
+    # Made-up addresses: all start alike, only the last is nearly the one before it.
+    pages = ["kittens-and-their-first-winter", "prices/2019/steel", "q?id=77120934"]
+    last = "https://www.example.org/" + "-".join(prose(8, 30).split())
+    texts = [f"https://www.example.org/{p}" for p in pages] + [last, last + "#2"]
+    gone = fuzzy_lines.repeated_lines(documents(spark, texts)).collect()
+    assert [(x.doc_id, x.kept_doc_id) for x in gone] == [(4, 3)]
 
 
 def test_repeated_passages(spark):
