@@ -28,11 +28,12 @@ def sentences(text: str) -> list[str]:
 
 
 def runs(texts: Sequence[str]) -> pd.DataFrame:
-    """For each sentence of each text the hash of the shortest run that starts there: text, first, stop, run.
+    """The shortest runs that start and that end at each sentence of each text, hashed: text, first, stop, run.
 
     ``first`` and ``stop`` count the text's sentences.  Letter case and white
-    space don't count.  A start has no run if the text ends before it is long
-    enough.
+    space don't count.  A sentence has no run where the text ends, or starts,
+    before it is long enough.  Each sentence of a passage that holds a run so
+    lies in a run that the passage holds whole.
     """
     cut = [sentences(t) for t in texts]
     count = np.array([len(c) for c in cut])
@@ -40,15 +41,21 @@ def runs(texts: Sequence[str]) -> pd.DataFrame:
     total = np.concatenate([[0], np.cumsum(size)])
     owner, number = np.repeat(np.arange(len(cut)), count), np.arange(count.sum())
     end = np.repeat(np.cumsum(count), count)
-    # Sentences without words neither start a run nor count as its second sentence.
+    begin = end - np.repeat(count, count)
+    # Sentences without words neither start or end a run nor count as its second sentence.
     some = np.concatenate([[0], np.cumsum(size > 0)])
-    second = np.searchsorted(some, some[:-1] + 2)
-    stop = np.maximum(np.searchsorted(total, total[:-1] + RUN_WORDS), second)
+    stop = np.maximum(np.searchsorted(total, total[:-1] + RUN_WORDS), np.searchsorted(some, some[:-1] + 2))
     stop = np.where(size >= PASSAGE_WORDS, number + 1, stop)
-    good = np.flatnonzero((size > 0) & (stop <= end))
-    run = span_hashes(word, total[good], total[stop[good]]).view(np.int64)
-    base = (np.cumsum(count) - count)[owner[good]]
-    return pd.DataFrame({"text": owner[good], "first": good - base, "stop": stop[good] - base, "run": run})
+    start = np.minimum(np.searchsorted(total, total[1:] - RUN_WORDS, "right"),
+                       np.searchsorted(some, some[1:] - 2, "right")) - 1
+    start = np.where(size >= PASSAGE_WORDS, number, start)
+    on, back = (size > 0) & (stop <= end), (size > 0) & (start >= begin)
+    # Many runs are the shortest in both directions; each counts once.
+    width = len(number) + 1
+    first, stop = np.divmod(np.unique(np.concatenate(
+        [number[on] * width + stop[on], start[back] * width + number[back] + 1])), width)
+    run = span_hashes(word, total[first], total[stop]).view(np.int64)
+    return pd.DataFrame({"text": owner[first], "first": first - begin[first], "stop": stop - begin[first], "run": run})
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,8 +94,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """The documents of ``docs`` (doc_id, text) that lose a passage which stands elsewhere before.
 
     Returns doc_id, first_doc_ids (the documents that hold the passages
-    first, by smallest doc_id), removed_words and text, what is left.  Every
-    run of consecutive sentences is hashed and joined over all documents.
+    first, by smallest doc_id), removed_words and text, what is left.  The
+    shortest runs from and up to every sentence are hashed and joined over all
+    documents.
     Documents without such a passage, with null or empty text, aren't
     returned.
     """

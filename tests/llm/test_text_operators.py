@@ -143,6 +143,15 @@ def test_repeated_passages(spark):
     assert sentence_spans.repeated_passages(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [(18, 15, 6, 13), (18, 15, 13, 6), (30, 15, 3, 3), (5, 5, 45), (45, 4, 4), (12, 12, 12, 12, 12)])
+def test_a_repeated_passage_goes_to_its_last_sentence(spark, sizes):
+    passage = " ".join(prose(70 + i, n) + "." for i, n in enumerate(sizes))
+    texts = [f"{prose(1, 9)}.\n{passage}\n{prose(2, 30)}.", f"{prose(3, 30)}.\n{passage}\n{prose(4, 9)}."]
+    found = sentence_spans.repeated_passages(documents(spark, texts)).collect()
+    assert [(r.doc_id, r.removed_words) for r in found] == [(1, sum(sizes))]
+    assert found[0].text.split() == f"{prose(3, 30)}. {prose(4, 9)}.".split()
+
+
 def test_sentences_join_to_the_text():
     for text in ["One. Two!  Three\nfour?\n\n", "", "no end", "a.b c... d”. e", "\n", "x.\n"]:
         assert "".join(sentence_spans.sentences(text)) == text
