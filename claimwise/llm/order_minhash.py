@@ -16,6 +16,9 @@ from claimwise.llm.text_arrays import mixed, shingles, slices, span_hashes
 
 WORDS, SIMILARITY = 5, 0.8
 SKETCHES, PICK = 32, 8
+#: Of few runs, the 8 smallest are seldom the same in two near-equal texts; texts of up to SHORT runs
+#: have more sketches, of 2 runs each.  Above 100 runs the others are enough, so both texts of a pair have them.
+SHORT, SHORT_SKETCHES, SHORT_PICK = 128, 8, 2
 #: Characters that one task turns into arrays at once.
 BATCH_CHARS = 1_000_000
 
@@ -52,6 +55,17 @@ def order_sketches(runs: np.ndarray, count: np.ndarray, sketches: int = SKETCHES
     return out
 
 
+def all_sketches(runs: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
+    """The sketches of each text, for short texts those of few runs too."""
+    found = list(order_sketches(runs, count).view(np.int64))
+    short = count <= SHORT
+    if short.any():
+        more = mixed(order_sketches(runs[np.repeat(short, count)], count[short], SHORT_SKETCHES, SHORT_PICK), 8)
+        for i, own in zip(np.flatnonzero(short), more.view(np.int64)):
+            found[i] = np.concatenate([found[i], own])
+    return found
+
+
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = batch["text"].tolist()
@@ -59,11 +73,11 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             runs, count = shingles(texts[part], WORDS)
             some = np.flatnonzero(count)
             if len(some):
-                found = order_sketches(runs, count[some]).view(np.int64)
+                found = all_sketches(runs, count[some])
                 stop = np.cumsum(count[some])
                 whole = span_hashes(runs, stop - count[some], stop).view(np.int64)
                 yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[part][some], "whole": whole,
-                                    "sketches": list(found)})
+                                    "sketches": found})
 
 
 @lru_cache(maxsize=512)
@@ -107,7 +121,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     document.  Letter case and white space don't count.  Texts that are null
     or have no word link with nothing.  Texts of the same
     words are merged before any comparison.  A pair at similarity 0.8 shares
-    one of the 32 sketches with probability 0.997.
+    a sketch with probability 0.995 or more, short texts included.
     """
     @F.pandas_udf("double")
     def similarity(x: pd.Series, y: pd.Series) -> pd.Series:

@@ -68,6 +68,14 @@ def test_near_duplicates(spark):
     assert order_minhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_of_short_texts(spark):
+    # From 8 words on, one more word at the end leaves a similarity of 0.8 or more.
+    texts = [prose(1000 + i, 8 + i % 23) for i in range(230)]
+    both = [x for i, t in enumerate(texts) for x in (t, f"{t} more{i}")]
+    found = {r.doc_id: r.group_id for r in order_minhash.near_duplicates(documents(spark, both)).collect()}
+    assert found == {i: i - i % 2 for i in range(len(both))}
+
+
 def test_aligned_similarity_is_the_share_of_runs_in_order():
     words = prose(1, 100).split()
     same, swapped = " ".join(words), " ".join(words[50:] + words[:50])
