@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from claimwise.llm.groups import saved
 from claimwise.llm.text_arrays import slices, span_hashes, words
 
-#: A sentence ends at a line's end or after one of these signs before white space.
-SENTENCE = re.compile(r"[^\n]*?(?:[.!?…。！？]+[\"'”’)\]]*(?=\s)|\n|\Z)", re.S)
+#: A sentence ends at a line's end or after one of these signs before white space.  The full stops of scripts
+#: without blanks need none behind them; Thai and Lao have no full stop but a blank.
+SENTENCE = re.compile(
+    r"[^\n]*?(?:[.!?…。！？]+[\"'”’)\]]*(?=\s)|[。！？｡။។།]+[\"'”’)\]」』）》】]*|"
+    r" (?<=[฀-໿] ) *(?=[฀-໿])|\n|\Z)", re.S)
 #: A run has at least two sentences and RUN_WORDS words, or one sentence of PASSAGE_WORDS.
 RUN_WORDS = 20
 #: Repeated passages of fewer words stay.
@@ -79,7 +82,7 @@ def covered(text: str, first: Sequence[int], stop: Sequence[int]) -> tuple[str,
     np.add.at(step, np.asarray(first), 1)
     np.add.at(step, np.asarray(stop), -1)
     out = np.cumsum(step)[:-1] > 0
-    size = np.array([len(s.split()) for s in own])
+    size = words(own)[1]
     edges = np.flatnonzero(np.diff(out.astype(np.int8), prepend=0, append=0))
     gone = 0
     for a, b in zip(edges[::2], edges[1::2]):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -12,6 +13,12 @@ INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: Thai, Lao, Tibetan, Burmese, Khmer, Kana and Han are written without blanks between words.
+DENSE = ("\u0E00-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF\u3400-\u4DBF\u4E00-\u9FFF"
+         "\uF900-\uFAFF\uFF66-\uFF9F\U00020000-\U0003FFFF")
+#: One character of these scripts, with the marks and signs behind it.
+CHARACTER = re.compile(rf"[{DENSE}][^\w\s]*")
+
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -54,8 +61,12 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the white-space separated words of all texts, lower-cased, and each text's number of words."""
-    raw = [t.lower().encode("utf-8", "replace") for t in texts]
+    """Hashes of the words of all texts, lower-cased, and each text's number of words.
+
+    White space separates words; in scripts without blanks each character is a word.
+    """
+    apart = (t if t.isascii() else CHARACTER.sub(r" \g<0> ", t) for t in texts)
+    raw = [t.lower().encode("utf-8", "replace") for t in apart]
     data = np.frombuffer(b" ".join(raw) + b" ", np.uint8)
     space = SPACE[data]
     change = np.flatnonzero(np.diff(space.view(np.int8), prepend=np.int8(1)))

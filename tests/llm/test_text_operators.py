@@ -76,6 +76,29 @@ def test_near_duplicates_of_short_texts(spark):
     assert found == {i: i - i % 2 for i in range(len(both))}
 
 
+def characters(seed, number, first=0x4E00):
+    r = random.Random(seed)
+    return "".join(chr(first + r.randrange(40)) for _ in range(number))
+
+
+@pytest.mark.parametrize("first", [0x4E00, 0x3041, 0x0E01])
+def test_near_duplicates_in_scripts_without_blanks(spark, first):
+    # Made-up text of random characters.
+    text = characters(1, 200, first)
+    texts = [text, f"{text[:90]}{text[91:]}", characters(2, 200, first)]
+    found = {r.doc_id: r.group_id for r in order_minhash.near_duplicates(documents(spark, texts)).collect()}
+    assert found == {0: 0, 1: 0, 2: 2}
+
+
+@pytest.mark.parametrize("first, stop", [(0x4E00, "。"), (0x3041, "！」"), (0x0E01, " ")])
+def test_repeated_passages_in_scripts_without_blanks(spark, first, stop):
+    # Made-up text of random characters.
+    passage = "".join(characters(i, 18, first) + stop for i in range(3))
+    texts = [characters(5 + 2 * i, 15, first) + stop + passage + characters(6 + 2 * i, 15, first) for i in range(2)]
+    found = sentence_spans.repeated_passages(documents(spark, texts)).collect()
+    assert [(r.doc_id, r.removed_words, r.text) for r in found] == [(1, 54, texts[1].replace(passage, ""))]
+
+
 def test_aligned_similarity_is_the_share_of_runs_in_order():
     words = prose(1, 100).split()
     same, swapped = " ".join(words), " ".join(words[50:] + words[:50])
@@ -161,7 +184,8 @@ def test_a_repeated_passage_goes_to_its_last_sentence(spark, sizes):
 
 
 def test_sentences_join_to_the_text():
-    for text in ["One. Two!  Three\nfour?\n\n", "", "no end", "a.b c... d”. e", "\n", "x.\n"]:
+    assert sentence_spans.sentences("กข  กข ก") == ["กข  ", "กข ", "ก"]
+    for text in ["One. Two!  Three\nfour?\n\n", "", "no end", "a.b c... d”. e", "\n", "x.\n", "人。口！」人", "กข  กข ก"]:
         assert "".join(sentence_spans.sentences(text)) == text
 
 
