@@ -15,6 +15,16 @@ from claimwise.llm import fuzzy_lines, language, mixing, order_minhash, pieces
 from claimwise.llm.groups import saved
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a doc_id in every row; rows without one get a number of their own.  ``__given`` holds the old ids."""
+    given = docs.withColumn("__given", F.col("doc_id"))
+    if docs.filter("doc_id is null").isEmpty():
+        return given
+    # The hash of a number is one to one, and all but surely no id that another row has.
+    own = F.xxhash64(F.monotonically_increasing_id())
+    return saved(given.withColumn("doc_id", F.coalesce("doc_id", own)), "documents-with-ids")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told; those without a letter go.  A missing lang is filled in."""
     model = language.train(docs.filter(~language.held_out()))
@@ -30,14 +40,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-equal ones."""
-    kept = order_minhash.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    named = with_ids(docs)
+    kept = order_minhash.near_duplicates(named).filter("kept").select("doc_id")
+    return named.join(kept, "doc_id", "left_semi").withColumn("doc_id", F.col("__given")).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the source mix takes, once for each time that it takes them."""
-    _, taken = mixing.mixed_pieces(docs)
-    return mixing.mixed_documents(docs, taken).withColumn("n_chars", F.length("text").cast("long"))
+    named = with_ids(docs)
+    _, taken = mixing.mixed_pieces(named)
+    mixed = mixing.mixed_documents(named, taken).withColumn("doc_id", F.col("__given")).select(*docs.columns)
+    return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
