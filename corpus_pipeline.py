@@ -26,9 +26,10 @@ def with_ids(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go.  A missing lang is filled in."""
+    """Documents with a letter.  A missing lang is filled in, with ``und`` if no document has one to learn from."""
     model = language.train(docs.filter(~language.held_out()))
-    found = language.identify(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
+    # Only texts without a letter score 0.
+    found = language.identify(docs, model).filter("score > 0")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

@@ -25,3 +25,10 @@ def test_documents_without_an_id_stay(spark):
     mixed = corpus_pipeline.mixed_sources(spark, left, "").collect()
     assert {r.text for r in mixed} == set(texts)
     assert {r.doc_id for r in mixed} == {0, 1, None}
+
+
+def test_documents_stay_when_no_language_is_known(spark):
+    texts = ["some words", "12 34", None, "", "über"]
+    docs = spark.createDataFrame([(i, t, None, "a", None) for i, t in enumerate(texts)], SCHEMA)
+    left = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert {(r.doc_id, r.lang) for r in left} == {(0, "und"), (4, "und")}
