@@ -129,3 +129,23 @@ def test_tool_chats(spark):
     assert errors["e"] == ["not in the schema: z", "wrong type: q", "no result"]
     assert errors["zz"] == ["no call"]
     assert tool_chats.format_chats(messages.limit(0), tools).count() == 0
+
+
+def test_tool_calls_that_share_an_id_all_stay(spark):
+    # Made-up chat: ids start again in each turn, and two calls have none.
+    use = json.dumps({"of": {"$result": "c0"}})
+    rows = [(1, 2 * t, "assistant", None, [("c1", "use", use), ("c0", "find", json.dumps({"q": str(t)}))], None)
+            for t in range(12)]
+    rows += [(1, 2 * t + 1, "tool", f"{i} of {t}", None, i) for t in range(12) for i in ("c0", "c1")]
+    rows += [(2, 0, "assistant", None, [(None, "find", '{"q":"x"}'), (None, "find", '{"q":"y"}')], None)]
+    messages = spark.createDataFrame(rows, f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, "
+                                     "tool_call_id string")
+    tools = spark.createDataFrame([("find", [("q", "string", True)]), ("use", [("of", "object", True)])],
+                                  "name string, parameters array<struct<name:string,type:string,required:boolean>>")
+    found = tool_chats.format_chats(messages, tools).orderBy("conv_id", "turn", "step", "part").collect()
+    lines = [(r.turn, json.loads(r.line), r.errors) for r in found if r.conv_id == 1]
+    told = [(turn, m.get("id") or m["content"]) for turn, m, _ in lines if m["role"] in ("call", "tool")]
+    assert told == [(2 * t, x) for t in range(12) for x in ("c0", f"c0 of {t}", "c1", f"c1 of {t}")]
+    assert all(errors == ["id used twice"] for _, m, errors in lines if m["role"] == "call")
+    other = [json.loads(r.line) for r in found if r.conv_id == 2]
+    assert [m["arguments"] for m in other if m["role"] == "call"] == ['{"q":"x"}', '{"q":"y"}']
