@@ -1,8 +1,4 @@
-"""Shared fixtures: one local Spark session and the folder of test tables.
-
-The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from
-the ``TEST_DATA_DIR`` environment variable.
-"""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
@@ -16,18 +12,6 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(__file__))
 
 
-def data_folder(name: str) -> str:
-    """Path of one table folder below ``TEST_DATA_DIR`` (``sf0.01``, ``odd``, ...).
-
-    The ``odd`` folder (nulls, repeated rows and keys) may be absent from a
-    data folder; tests that need it are skipped then, never run on other data.
-    """
-    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
-    if name == "odd" and not os.path.isdir(path):
-        pytest.skip("no odd tables below TEST_DATA_DIR")
-    return path
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

@@ -1,4 +1,8 @@
-"""Helpers shared by the tests: DuckDB views over a table folder and result comparison."""
+"""Helpers shared by the tests: table folders, DuckDB views over them and result comparison.
+
+The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from
+the ``TEST_DATA_DIR`` environment variable.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ import math
 import os
 
 import duckdb
+import pytest
 
 TABLES = [
     "claim_lines", "eligibility", "hcc_map", "hcc_hierarchy", "age_sex_bands", "model_formulas",
@@ -14,6 +19,18 @@ TABLES = [
 ]
 
 
+def data_folder(name: str) -> str:
+    """Path of one table folder below ``TEST_DATA_DIR`` (``sf0.01``, ``odd``, ...).
+
+    The ``odd`` folder (nulls, repeated rows and keys) may be absent from a
+    data folder; tests that need it are skipped then, never run on other data.
+    """
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if name == "odd" and not os.path.isdir(path):
+        pytest.skip("no odd tables below TEST_DATA_DIR")
+    return path
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per input table of ``folder``."""
     con = duckdb.connect()

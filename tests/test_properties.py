@@ -9,7 +9,7 @@ from claimwise import queries
 from claimwise.plans import procedures as pr
 from claimwise.plans import scoring as sc
 from claimwise.sources.readers import Tables
-from conftest import data_folder
+from helpers import data_folder
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ import tempfile
 from claimwise.operators.relational import union_fill
 from claimwise.sources import SCHEMAS, job_folder, read_all_strings_csv, read_table, write_csv, write_table
 from claimwise.sources.writers import checkpoint_root
-from conftest import data_folder
+from helpers import data_folder
 
 
 def test_parquet_read_uses_declared_schema(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimwise.operators.windows import latest_per_key
 from claimwise.sources.readers import read_table
 from claimwise.streaming.claims_upsert import LINE_KEY, merge_batch, read_claims_table, start_claims_upsert
-from conftest import data_folder
+from helpers import data_folder
 
 
 def _same(a, b):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimwise import queries
 from claimwise.plans import providers as pv
 from claimwise.sources.readers import read_table
-from conftest import data_folder
+from helpers import data_folder
 
 BASE = "sf0.01"
 
