@@ -8,13 +8,17 @@ then joined back to the lines with an equi-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwise.operators.relational import broadcast_if_small
 
-# Range tables are statement lists of a few hundred rows; this bounds what is broadcast.
-RANGE_TABLE_MAX_ROWS = 200_000
+
+def shared_beginning(a: Column, b: Column) -> Column:
+    """The longest text that both ``a`` and ``b`` start with."""
+    lengths = F.sequence(F.lit(0), F.least(F.length(a), F.length(b)))
+    same = F.filter(lengths, lambda n: F.substring(a, F.lit(1), n) == F.substring(b, F.lit(1), n))
+    return F.substring(a, F.lit(1), F.array_max(same))
 
 
 def range_join(
@@ -26,13 +30,18 @@ def range_join(
 ) -> DataFrame:
     """Every (code row, range row) pair with ``lo <= code <= hi``, closed at both ends.
 
-    The range table is broadcast (after a size check); without an equality key
-    Spark runs a nested-loop join whose streamed side is the code list.  A
-    reversed range (``lo > hi``) contains no code.
+    A code inside a range starts with the characters that both ends of the
+    range share, so the join is on equal text: each code brings all its
+    beginnings, each range the one that its ends share.  The interval test
+    then runs on these candidates only.  The plan is a hash join when the
+    range table is small and a shuffle join otherwise, never a nested loop
+    over all pairs.  A reversed range (``lo > hi``) contains no code.
     """
-    r = broadcast_if_small(ranges, RANGE_TABLE_MAX_ROWS)
-    cond = (F.col(code) >= F.col(lo)) & (F.col(code) <= F.col(hi))
-    return codes.join(r, cond, "inner")
+    starts = F.transform(F.sequence(F.lit(0), F.length(code)), lambda n: F.substring(F.col(code), F.lit(1), n))
+    begun = codes.filter(F.col(code).isNotNull()).withColumn("_begin", F.explode(starts))
+    r = ranges.filter(F.col(lo) <= F.col(hi)).withColumn("_begin", shared_beginning(F.col(lo), F.col(hi)))
+    pairs = begun.join(broadcast_if_small(r), "_begin")
+    return pairs.filter((F.col(code) >= F.col(lo)) & (F.col(code) <= F.col(hi))).drop("_begin")
 
 
 def keyed_range_join(
@@ -49,7 +58,7 @@ def keyed_range_join(
     The key turns the plan into a broadcast hash join with the interval test
     as a residual condition, instead of a nested loop.
     """
-    r = broadcast_if_small(ranges, RANGE_TABLE_MAX_ROWS)
+    r = broadcast_if_small(ranges)
     cond = (F.col(code_key) == F.col(range_key)) & (F.col(code) >= F.col(lo)) & (F.col(code) <= F.col(hi))
     return codes.join(r, cond, "inner")
 
@@ -75,6 +84,6 @@ def step_lookup(df: DataFrame, value: str, breaks: DataFrame, break_col: str) ->
     """
     w = Window.orderBy(F.col(break_col))
     bands = breaks.select(break_col).distinct().withColumn("_next", F.lead(break_col).over(w))
-    b = broadcast_if_small(bands, RANGE_TABLE_MAX_ROWS)
+    b = broadcast_if_small(bands)
     cond = (F.col(value) >= F.col(break_col)) & (F.col("_next").isNull() | (F.col(value) < F.col("_next")))
     return df.join(b, cond, "inner").drop("_next")

@@ -11,9 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a derived lookup table may have to be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-# Largest planner size estimate (bytes) accepted without counting rows.
+# Largest size (bytes, as the planner estimates it) of a table that is broadcast.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
@@ -22,21 +20,16 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if the optimizer's size estimate is small; no job is run.
 
-    First the optimizer's size estimate is checked (free; it derives from the
-    sizes of the files read, so it bounds small reference tables).  If that
-    is too large, which happens for tables derived from big inputs, at most
-    ``max_rows + 1`` rows are counted.  A larger table is returned unchanged,
-    so the join falls back to a shuffle join (with AQE's skew handling)
-    instead of sending an unbounded table to every executor.
+    The estimate derives from the sizes of the files read, so it bounds small
+    reference tables and what is made from them.  Any other table is returned
+    unchanged: the join is then a shuffle join, which adaptive execution still
+    turns into a broadcast when the real size turns out small, and whose
+    skewed partitions it splits.
     """
-    if estimated_bytes(df) <= max_bytes:
-        return F.broadcast(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def exclude_values(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:

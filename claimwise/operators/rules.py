@@ -56,7 +56,7 @@ def apply_ordered_rules(members: DataFrame, rules: DataFrame, key: str = "model"
     ``all_of``, ``any_of``, ``set_vars``, ``zero_vars``.  Members of a model
     without rules keep their flags.  The result replaces ``flags``.
     """
-    lists = broadcast_if_small(rule_lists(rules, key), 10_000)
+    lists = broadcast_if_small(rule_lists(rules, key))
     joined = members.join(lists, on=key, how="left")
     empty = F.array().cast("array<struct<rule_order:int,all_of:array<string>,any_of:array<string>,"
                            "set_vars:array<string>,zero_vars:array<string>>>")

@@ -34,6 +34,11 @@ def _lit_date(d: dt.date):
     return F.lit(d.isoformat()).cast("date")
 
 
+def in_period(column: str, period: Period):
+    """Whether a date lies in the period, both ends included."""
+    return F.col(column).between(_lit_date(period.start), _lit_date(period.end))
+
+
 def eligibility_span(elig: DataFrame) -> DataFrame:
     """First coverage start and last non-null coverage end per non-null member id."""
     return (

@@ -88,12 +88,13 @@ def fill_down_formulas(formulas: DataFrame) -> DataFrame:
 # Grammar of one rule formula, after white space is collapsed to single blanks:
 #   if V = 1 [and|or V = 1 ...] then V = 1;
 #   if ... then do; V = 0|1; ... end;
+# Only a block sets variables to 0.
 _NAME = r"[^\s=;]+"
 _TERM = _NAME + r" = 1"
 _ALL_COND = rf"^{_TERM}( and {_TERM})*$"
 _ANY_COND = rf"^{_TERM}( or {_TERM})+$"
 _ASSIGN = _NAME + r" = [01];"
-_ACTIONS = rf"^({_ASSIGN}|do;( {_ASSIGN})+ end;)$"
+_ACTIONS = rf"^({_TERM};|do;( {_ASSIGN})+ end;)$"
 _FORMULA = r"^if (.+) then (.+)$"
 
 

@@ -27,8 +27,6 @@ TAG_COLUMNS = [
     "deid_clm_id", "clm_line_no", "deid_pat_id", "rend_npi", "rend_taxonomy_cd_desc", "place_of_srv_cd",
     "proc_cd", "allowed_charge_amt_src", "srv_start_dt",
 ]
-# Largest code vocabulary that is broadcast to the claim lines.
-CODE_MAP_MAX_ROWS = 5_000_000
 
 
 def distinct_claim_codes(scan: DataFrame) -> DataFrame:
@@ -80,7 +78,7 @@ def first_section_per_code(class_pairs: DataFrame) -> DataFrame:
     numbered = firsts.select(
         "section", F.concat(F.lit("prcg_"), F.row_number().over(Window.orderBy("_first")).cast("string")).alias("prcg_no")
     )
-    return best.join(broadcast_if_small(numbered, 1_000_000), "section").select("proc_cd", "seq", "section", "prcg_no")
+    return best.join(broadcast_if_small(numbered), "section").select("proc_cd", "seq", "section", "prcg_no")
 
 
 def code_coverage_report(codes: DataFrame, class_pairs: DataFrame) -> DataFrame:
@@ -115,7 +113,7 @@ def section_map(claims: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def tag_lines(lines: DataFrame, code_map: DataFrame) -> DataFrame:
     """Attach section and section number to each line (null when untagged), via a broadcast map."""
-    m = broadcast_if_small(code_map.select("proc_cd", "section", "sec_no"), CODE_MAP_MAX_ROWS)
+    m = broadcast_if_small(code_map.select("proc_cd", "section", "sec_no"))
     return lines.join(m, "proc_cd", "left").select(*TAG_COLUMNS, "section", "sec_no")
 
 
@@ -132,13 +130,40 @@ def section_fanout(scan: DataFrame, match_table: DataFrame) -> DataFrame:
     """
     lines = groupable_lines(scan).select("deid_clm_id", "proc_cd")
     per_code = match_table.groupBy("proc_cd").agg(F.count(F.lit(1)).alias("_m"))
-    j = lines.join(broadcast_if_small(per_code, CODE_MAP_MAX_ROWS), "proc_cd", "left")
+    j = lines.join(broadcast_if_small(per_code), "proc_cd", "left")
     counts = j.groupBy("deid_clm_id").agg(
         F.count(F.lit(1)).alias("n_before"), F.sum(F.coalesce("_m", F.lit(0))).cast("long").alias("n_after")
     )
     return counts.filter(F.col("n_after") > F.col("n_before"))
 
 
+def provider_codes(scan: DataFrame) -> DataFrame:
+    """Scanned lines per provider, claim and procedure code: all that the fan-out by provider needs."""
+    return groupable_lines(scan).groupBy("rend_npi", "deid_clm_id", "proc_cd").agg(F.count(F.lit(1)).alias("n"))
+
+
+def section_fanout_by_provider(lines: DataFrame, match_table: DataFrame) -> DataFrame:
+    """Providers whose lines multiply when each is paired with every matching section, and the code most to blame.
+
+    ``lines`` is the output of ``provider_codes``.  Nothing is paired: the
+    lines of each provider and code are counted once and multiplied by the
+    code's number of sections.
+    """
+    per_code = match_table.groupBy("proc_cd").agg(F.count(F.lit(1)).alias("_m"))
+    j = lines.join(broadcast_if_small(per_code), "proc_cd")
+    many = F.col("_m") > 1
+    # Counts combine map-side, so a provider with very many lines is one row per code after the first shuffle.
+    codes = j.groupBy("rend_npi", "proc_cd").agg(F.sum("n").alias("n"), F.first("_m").alias("_m"))
+    added = F.col("n") * (F.col("_m") - 1)
+    worst = codes.groupBy("rend_npi").agg(
+        F.sum("n").alias("n_before"), F.sum(F.col("n") * F.col("_m")).alias("n_after"),
+        F.min(F.when(many, F.struct((-added).alias("_less"), "proc_cd"))).alias("_worst"),
+    ).filter(F.col("n_after") > F.col("n_before"))
+    claims = j.filter(many).groupBy("rend_npi").agg(F.countDistinct("deid_clm_id").alias("claims"))
+    return worst.join(claims, "rend_npi").select(
+        "rend_npi", "n_before", "n_after", "claims", F.col("_worst.proc_cd").alias("top_code"))
+
+
 def section_volume(tagged: DataFrame) -> DataFrame:
     """Lines, claims, providers and allowed amount per section (untagged lines grouped as null)."""
     return tagged.groupBy("sec_no", "section").agg(

@@ -52,7 +52,7 @@ def well_populated_sections(tagged: DataFrame, min_lines: int = MIN_SECTION_LINE
 
 def collapse_rare_sections(counts: DataFrame, well: DataFrame) -> DataFrame:
     """Provider counts with sections outside ``well`` folded into ``sec_oth``."""
-    w = broadcast_if_small(well.select("sec_no", F.lit(True).alias("_well")), 100_000)
+    w = broadcast_if_small(well.select("sec_no", F.lit(True).alias("_well")))
     j = counts.join(w, "sec_no", "left")
     group = F.when(F.col("_well"), F.col("sec_no")).otherwise(F.lit("sec_oth"))
     return j.groupBy(*PROVIDER, group.alias("sec_group")).agg(F.sum("n").alias("n"))
@@ -89,7 +89,7 @@ def provider_section_vectors(counts: DataFrame, sections: Sequence[str]) -> Data
     """
     spark = counts.sparkSession
     index = spark.createDataFrame([(s, i) for i, s in enumerate(sections)], "sec_no string, _pos int")
-    rows = counts.join(broadcast_if_small(index, 100_000), "sec_no", "inner")
+    rows = counts.join(broadcast_if_small(index), "sec_no", "inner")
     per = rows.groupBy(*PROVIDER).agg(
         F.map_from_entries(F.collect_list(F.struct("_pos", F.col("n").cast("double")))).alias("_m")
     )
@@ -224,6 +224,6 @@ def labelled_loadings(vectors: DataFrame, sections: Sequence[str], names: DataFr
     rows = [(sections[c], j + 1, float(pc[i][j])) for i, c in enumerate(keep) for j in range(kk)]
     loads = spark.createDataFrame(rows, "sec_no string, component int, loading double")
     section_names = names.select("sec_no", "section").distinct()
-    return loads.join(broadcast_if_small(section_names, 100_000), "sec_no", "left").select(
+    return loads.join(broadcast_if_small(section_names), "sec_no", "left").select(
         "sec_no", "section", "component", "loading"
     )

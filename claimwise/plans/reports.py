@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwise.functions.bins import right_closed_bin, right_closed_label
-from claimwise.functions.numbers import exact_sum
+from claimwise.functions.numbers import exact_sum, round_decimals
 from claimwise.operators.relational import broadcast_if_small
 from claimwise.operators.stats import exact_quantiles, value_counts
 from claimwise.plans.scoring import METAL_COLUMNS, member_variables
@@ -28,7 +28,7 @@ def score_by_variable(variables: DataFrame, rule_vars: DataFrame, factors_long:
     both = variables.select("pat_id", "variable").unionByName(rule_vars.select("pat_id", "variable"))
     sets = both.groupBy("pat_id").agg(F.collect_set("variable").alias("_vars"))
     v = sets.select("pat_id", F.explode("_vars").alias("variable"))
-    f = broadcast_if_small(factors_long.select("variable", "metal", "coeff"), 1_000_000)
+    f = broadcast_if_small(factors_long.select("variable", "metal", "coeff"))
     return v.join(f, "variable", "inner").groupBy("pat_id", "metal").agg(exact_sum("coeff").alias("score"))
 
 
@@ -38,24 +38,25 @@ def score_slice(final: DataFrame, lo: float = 2.0, hi: float = 10.0, plan: str =
     return final.filter((s >= lo) & (s < hi)).select("pat_id", plan, "model", "pat_age", "pat_gender")
 
 
+def without_age_factors(variables: DataFrame) -> DataFrame:
+    """Rows whose ``variable`` is no age and sex variable."""
+    out = variables
+    for p in AGE_SEX_PATTERNS:
+        out = out.filter(~F.col("variable").contains(p))
+    return out
+
+
 def non_age_factors(variables: DataFrame, rule_vars: DataFrame) -> DataFrame:
     """Members' scoring variables other than age and sex variables (ED variables stay)."""
-    v = member_variables(variables, rule_vars)
-    drop = None
-    for p in AGE_SEX_PATTERNS:
-        c = F.col("variable").contains(p)
-        drop = c if drop is None else drop | c
-    return v.filter(~drop)
+    return without_age_factors(member_variables(variables, rule_vars))
 
 
 def top_risk_drivers(slice_members: DataFrame, non_age: DataFrame, factors_long: DataFrame,
                      labels: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` described factors most frequent among the slice's members (ties by variable)."""
-    f = broadcast_if_small(
-        factors_long.filter(F.col("metal") == "Silver").select("model", "variable"), 1_000_000
-    )
+    f = broadcast_if_small(factors_long.filter(F.col("metal") == "Silver").select("model", "variable"))
     rows = non_age.join(slice_members.select("pat_id"), "pat_id", "left_semi").join(f, ["model", "variable"])
-    rows = rows.join(broadcast_if_small(labels.select("variable", "description"), 1_000_000), "variable")
+    rows = rows.join(broadcast_if_small(labels.select("variable", "description")), "variable")
     counts = rows.groupBy("variable", "description").agg(F.count(F.lit(1)).alias("n"))
     return counts.orderBy(F.col("n").desc(), F.col("variable").asc()).limit(k)
 
@@ -94,6 +95,31 @@ def score_levels(final: DataFrame, plan: str = "silver") -> DataFrame:
     return final.select("pat_id", plan, right_closed_label(plan, LEVEL_BREAKS).alias("level"))
 
 
+def risk_driver_report(final: DataFrame, breakdown: DataFrame, labels: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` described factors that most members of each risk level have, with their share and the score they add.
+
+    Each row of ``final`` is a member and counts at its level, null included;
+    its factors are the rows of ``breakdown`` for that same row.  The factors
+    of a level are counted with map-side combining, so ranking runs over one
+    row per level and variable.
+    """
+    row = ["pat_id", "model", "pat_gender", "pat_age", "is_used"]
+    levels = final.withColumn("_silver", round_decimals("silver", 4)).select(
+        *row, right_closed_label("_silver", LEVEL_BREAKS).alias("level"))
+    factors = without_age_factors(breakdown).select(*row, "variable", "silver")
+    same = [levels[c].eqNullSafe(factors[c]) for c in row]
+    mine = levels.join(factors, same).select("level", "variable", "silver").join(
+        broadcast_if_small(labels.select("variable", "description")), "variable")
+    counts = mine.groupBy("level", "variable", "description").agg(
+        F.count(F.lit(1)).alias("members"), exact_sum("silver").alias("points"))
+    order = Window.partitionBy("level").orderBy(F.col("members").desc(), "variable")
+    top = counts.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= k)
+    sizes = levels.groupBy("level").agg(F.count(F.lit(1)).alias("_all"))
+    return top.join(sizes, top["level"].eqNullSafe(sizes["level"])).select(
+        top["level"], "position", "variable", "description", "members",
+        (F.col("members") / F.col("_all")).alias("share"), "points")
+
+
 def scored_member_counts(final: DataFrame, cohort: DataFrame) -> DataFrame:
     """Distinct members per model in the score table, plus the cohort's count under a null model."""
     per_model = final.groupBy("model").agg(F.countDistinct("pat_id").alias("members"))

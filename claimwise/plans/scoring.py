@@ -49,8 +49,8 @@ def _same_member(left: DataFrame, right: DataFrame, cols=MEMBER_KEY):
     return cond
 
 
-def assign_hcc(member_diags: DataFrame, hcc_map: DataFrame, enforce_age: bool = True) -> DataFrame:
-    """Condition categories of members' diagnoses whose sex (and age) conditions the member meets.
+def category_matches(member_diags: DataFrame, hcc_map: DataFrame, enforce_age: bool = True) -> DataFrame:
+    """Members' diagnoses with each condition category whose sex (and age) conditions the member meets.
 
     ``hcc_map`` is the output of ``build_hcc_map``; the join is on the exact
     code text.  Member sex is the trimmed, upper-cased first letter of the
@@ -60,18 +60,23 @@ def assign_hcc(member_diags: DataFrame, hcc_map: DataFrame, enforce_age: bool =
     parsed = hcc_map.withColumn("_age_cond", parse_age_condition("age_cond")).withColumn(
         "_age_split", parse_age_condition("age_split")
     )
-    m = broadcast_if_small(parsed, 1_000_000)
+    m = broadcast_if_small(parsed)
     j = member_diags.join(m, "icd10", "inner")
     sex = _member_sex()
     keep = null_or_equal("sex_cond", sex) & null_or_equal("sex_split", sex)
     if enforce_age:
         keep = keep & age_meets_parsed("pat_age", "_age_cond") & age_meets_parsed("pat_age", "_age_split")
-    return j.filter(keep).select("pat_id", "pat_age", "pat_gender", "hcc").distinct()
+    return j.filter(keep).select("pat_id", "pat_age", "pat_gender", "icd10", "hcc")
+
+
+def assign_hcc(member_diags: DataFrame, hcc_map: DataFrame, enforce_age: bool = True) -> DataFrame:
+    """Distinct condition categories of each member row, from its diagnoses (see ``category_matches``)."""
+    return category_matches(member_diags, hcc_map, enforce_age).select(*MEMBER_KEY, "hcc").distinct()
 
 
 def sex_condition_audit(member_diags: DataFrame, hcc_map: DataFrame) -> DataFrame:
     """Count of diagnosis-to-category matches passing or failing the sex condition."""
-    j = member_diags.join(broadcast_if_small(hcc_map, 1_000_000), "icd10", "inner")
+    j = member_diags.join(broadcast_if_small(hcc_map), "icd10", "inner")
     outcome = F.when(null_or_equal("sex_cond", _member_sex()), "pass").otherwise("fail")
     return j.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
 
@@ -89,7 +94,7 @@ def apply_hierarchy(assigned: DataFrame, pairs: DataFrame) -> DataFrame:
     the number of categories, however many claims the member has.
     """
     heads = pairs.groupBy("hcc").agg(F.collect_set("set_zero").alias("_suppresses"))
-    rows = assigned.join(broadcast_if_small(heads, 1_000_000), "hcc", "left")
+    rows = assigned.join(broadcast_if_small(heads), "hcc", "left")
     sets = rows.groupBy(*MEMBER_KEY).agg(
         F.collect_set("hcc").alias("_all"), F.flatten(F.collect_list("_suppresses")).alias("_sup")
     )
@@ -111,7 +116,7 @@ def age_sex_variables(cohort: DataFrame, bands: DataFrame) -> DataFrame:
     gives no rows.
     """
     c = cohort.withColumn("_sex", _member_sex())
-    b = broadcast_if_small(bands, 100_000)
+    b = broadcast_if_small(bands)
     j = c.join(b, _band_condition(c, b), "inner")
     ed = F.concat(F.lit("ED_"), F.least(F.col("enrol_duration"), F.lit(12)).cast("string"))
     return (
@@ -124,7 +129,7 @@ def age_sex_variables(cohort: DataFrame, bands: DataFrame) -> DataFrame:
 def unbanded_members(cohort: DataFrame, bands: DataFrame) -> DataFrame:
     """Cohort rows that get no age/sex band (and so no score), for audit."""
     c = cohort.withColumn("_sex", _member_sex())
-    b = broadcast_if_small(bands, 100_000)
+    b = broadcast_if_small(bands)
     return c.join(b, _band_condition(c, b), "left_anti").select("pat_id", "pat_gender", "pat_age").distinct()
 
 
@@ -171,7 +176,7 @@ def member_variables(variables: DataFrame, rule_vars: DataFrame) -> DataFrame:
 def score_breakdown(variables: DataFrame, rule_vars: DataFrame, wide_factors: DataFrame) -> DataFrame:
     """Per member and variable, the five metal-level coefficients (weight 1 per variable)."""
     v = member_variables(variables, rule_vars)
-    f = broadcast_if_small(wide_factors, 1_000_000)
+    f = broadcast_if_small(wide_factors)
     j = v.join(f, ["variable", "model"], "inner")
     return j.select("pat_id", "model", "pat_gender", "pat_age", "is_used", "variable", *METAL_COLUMNS)
 
@@ -213,7 +218,7 @@ def member_hcc_matrix(cohort: DataFrame, assigned: DataFrame, bands: DataFrame,
     needed to find the pivot values.
     """
     people = cohort.select(*MEMBER_KEY, "enrol_duration").withColumn("_sex", _member_sex())
-    b = broadcast_if_small(bands, 100_000)
+    b = broadcast_if_small(bands)
     banded = people.join(b, _band_condition(people, b), "left").select(
         *[people[c] for c in MEMBER_KEY], b["variable"].alias("age_band"), b["model"]
     ).distinct()
@@ -241,10 +246,10 @@ def demographic_risk(elig: DataFrame, bands: DataFrame, wide_factors: DataFrame,
         "age_lo", band_upper_text("variable").alias("upper")
     ).distinct()
     found = step_lookup(people, "age", labels.select("age_lo"), "age_lo")
-    found = found.join(broadcast_if_small(labels, 100_000), "age_lo", "inner")
+    found = found.join(broadcast_if_small(labels), "age_lo", "inner")
     variable = F.concat(_member_sex(), F.lit("AGE_LAST_"), F.col("age_lo").cast("string"), F.lit("_"), F.col("upper"))
     found = found.withColumn("variable", variable).filter(F.col("variable").isNotNull())
-    f = broadcast_if_small(wide_factors.filter(F.col("is_used") == "Y"), 1_000_000)
+    f = broadcast_if_small(wide_factors.filter(F.col("is_used") == "Y"))
     return found.join(f, "variable", "inner").select(
         "pat_id", "pat_gender", "pat_birth_dt", "age", "variable", "model", F.col("silver").alias("risk")
     )

@@ -15,10 +15,10 @@ cohort0 AS (
 ),
 cohort AS (
   SELECT pat_id, cov_start_dt, pat_gender, pat_birth_dt,
-         CAST(2022 - year(pat_birth_dt) AS INTEGER) AS pat_age,
-         CAST(12 * (2022 - year(cov_start_dt)) + (5 - month(cov_start_dt)) AS INTEGER) AS enrol_duration
+         CAST(year(DATE '2022-05-31') - year(pat_birth_dt) AS INTEGER) AS pat_age,
+         CAST(12 * (year(DATE '2022-05-31') - year(cov_start_dt)) + (month(DATE '2022-05-31') - month(cov_start_dt)) AS INTEGER) AS enrol_duration
   FROM cohort0
-  WHERE 12 * (2022 - year(cov_start_dt)) + (5 - month(cov_start_dt)) > 0
+  WHERE 12 * (year(DATE '2022-05-31') - year(cov_start_dt)) + (month(DATE '2022-05-31') - month(cov_start_dt)) > 0
 ),
 bands AS (
   SELECT model, variable,

@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.plans import claims as cl
+from claimwise.plans import drug_scores as ds
+from claimwise.plans import member_changes as mc
+from claimwise.plans import member_costs as mco
 from claimwise.plans import members as mem
 from claimwise.plans import model_tables as mt
 from claimwise.plans import procedures as pr
 from claimwise.plans import providers as pv
+from claimwise.plans import range_corrections as rc
 from claimwise.plans import reports as rp
 from claimwise.plans import scoring as sc
 from claimwise.sources.readers import Tables, read_table
@@ -246,6 +250,62 @@ def demographic_risk(spark, base):
     return sc.demographic_risk(t.eligibility, mt.build_age_bands(t.age_sex_bands), mt.factors_wide(t.model_factors))
 
 
+def _year_run(t: Tables, model: sc.ScoringModel, year: int) -> tuple[sc.ScoringRun, DataFrame]:
+    """The scoring run of one calendar year and the claim lines of that year, which it takes diagnoses from."""
+    period = mc.calendar_year(year)
+    claims = t.claim_lines.filter(mem.in_period("srv_start_dt", period))
+    return sc.score_population(claims, t.eligibility, model, period), claims
+
+
+def member_score_change(spark, base, before: int = 2021, after: int = 2022):
+    """Score the population for two calendar years, write both score tables and return each member's change."""
+    t = _tables(spark, base)
+    model, out = _model(t), job_folder(spark, "member_score_change")
+    scores = [write_table(_year_run(t, model, year)[0].final, os.path.join(out, f"scores_{year}"))
+              for year in (before, after)]
+    return mc.score_change(*scores)
+
+
+def condition_gaps(spark, base, before: int = 2021, after: int = 2022):
+    """Write and return the follow-up list: conditions coded for a member in one year but not in the next."""
+    t = _tables(spark, base)
+    model = _model(t)
+    (old, old_claims), (new, _) = _year_run(t, model, before), _year_run(t, model, after)
+    gaps = mc.condition_gaps(old.held, sc.category_matches(old.diagnoses, model.hcc_map), old_claims,
+                             new.cohort, new.assigned, new.final, model.hierarchy, model.factors_wide)
+    return write_table(gaps, job_folder(spark, "condition_gaps"))
+
+
+def member_rx_scores(spark, base):
+    """Scores with the coefficients of the drug classes billed for each member; writes them and their breakdown."""
+    t = _tables(spark, base)
+    out = job_folder(spark, "member_rx_scores")
+    # Both the breakdown and the scores read the score table: written once.
+    final = write_table(_run(spark, base).final, os.path.join(out, "scores_without_drugs"))
+    breakdown = ds.drug_breakdown(final, mem.member_rx_classes(t.claim_lines, t.drug_codes),
+                                  mt.factors_wide(t.drug_factors))
+    breakdown = write_table(breakdown, os.path.join(out, "drug_breakdown"))
+    return write_table(ds.scores_with_drugs(final, breakdown), os.path.join(out, "scores"))
+
+
+# ---------------------------------------------------------------- scores beside costs
+
+
+def _scored_costs(spark, base) -> DataFrame:
+    period_claims = cl.claims_period_extract(read_table(spark, base, "claim_lines"))
+    return mco.scored_costs(_run(spark, base).final, period_claims)
+
+
+def score_cost_fit(spark, base):
+    """Mean score, mean cost and predictive ratio of ten equal groups of members by score, within each model."""
+    return mco.score_cost_fit(_scored_costs(spark, base))
+
+
+def provider_cost_per_risk(spark, base):
+    """Cost per unit of member risk of each primary-care provider, beside that of all their members."""
+    return mco.provider_cost_per_risk(_scored_costs(spark, base), mco.primary_providers(_scan(spark, base)))
+
+
 # ---------------------------------------------------------------- score reports
 
 
@@ -292,6 +352,19 @@ def score_levels(spark, base):
     return rp.score_levels(_run(spark, base).final)
 
 
+def risk_driver_report(spark, base):
+    """Write as CSV, and return, the five described factors that most members of each risk level have."""
+    r = _run(spark, base)
+    out = job_folder(spark, "risk_driver_report")
+    # The scores are sums of the breakdown, and the report reads both: the breakdown is written once.
+    breakdown = write_table(r.breakdown, os.path.join(out, "score_breakdown"))
+    final = sc.one_row_per_member(sc.risk_scores(breakdown))
+    report = rp.risk_driver_report(final, breakdown, read_table(spark, base, "factor_labels"))
+    report = write_table(report, os.path.join(out, "report"))
+    write_csv(report.coalesce(1).sortWithinPartitions("level", "position"), os.path.join(out, "report_csv"))
+    return report
+
+
 def scored_member_counts(spark, base):
     """Distinct members per model in the score table, plus the cohort's count under a null model."""
     r = _run(spark, base)
@@ -424,6 +497,28 @@ def ranges_with_fixes(spark, base):
     return pr.ranges_with_fixes(t.proc_ranges, t.range_fixes)
 
 
+def corrected_ranges(spark, base):
+    """Range statements with fixes appended, overlapping ends moved and unneeded sections dropped."""
+    t = _tables(spark, base)
+    return rc.corrected_ranges(t.proc_ranges, t.range_fixes)
+
+
+def remap_procedure_codes(spark, base):
+    """Section of every claim procedure code before and after the range corrections.
+
+    Writes the corrected ranges, the code-to-section map and, as CSV, the
+    codes that still need a range.
+    """
+    t = _tables(spark, base)
+    out = job_folder(spark, "remap_procedure_codes")
+    corrected = write_table(rc.corrected_ranges(t.proc_ranges, t.range_fixes), os.path.join(out, "corrected_ranges"))
+    # One row per code in use: small, and read by both range joins.
+    codes = write_table(rc.described_codes(_scan(spark, base)), os.path.join(out, "codes"))
+    remapped = write_table(rc.remapped_codes(codes, t.proc_ranges, corrected), os.path.join(out, "code_map"))
+    write_csv(remapped.filter("to_fix").select("proc_cd", "description").coalesce(1), os.path.join(out, "codes_to_fix"))
+    return remapped
+
+
 def range_join_codes(spark, base):
     """Every (code, range statement) with range_start <= code <= range_end as plain strings."""
     return pr.range_join_codes(_codes(spark, base), read_table(spark, base, "proc_ranges"))
@@ -475,6 +570,15 @@ def section_fanout(spark, base):
     return pr.section_fanout(_scan(spark, base), code_match_table(spark, base))
 
 
+def section_fanout_by_provider(spark, base):
+    """Providers whose lines multiply when paired with every matching section, with the code most to blame."""
+    t = _tables(spark, base)
+    # The claims are read once: codes and counts both come from this narrow table.
+    lines = write_table(pr.provider_codes(_scan(spark, base)), job_folder(spark, "provider_codes"))
+    codes = lines.select("proc_cd").distinct()
+    return pr.section_fanout_by_provider(lines, pr.code_match_table(codes, pr.class_range_join(codes, t.proc_ranges)))
+
+
 def section_volume(spark, base):
     """Lines, claims, providers and allowed amount per section (untagged lines grouped as null)."""
     return pr.section_volume(_tagged(spark, base))

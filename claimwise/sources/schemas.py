@@ -65,6 +65,8 @@ FACTOR_LABELS = _schema("variable STRING, description STRING")
 
 DRUG_CODES = _schema("rxc STRING, rxc_label STRING, hcpcs STRING")
 
+DRUG_FACTORS = MODEL_FACTORS
+
 PROC_RANGES = _schema("seq INT, section STRING, range_start STRING, range_end STRING")
 
 RANGE_FIXES = _schema("section STRING, range_start STRING, range_end STRING")
@@ -81,6 +83,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "model_factors": MODEL_FACTORS,
     "factor_labels": FACTOR_LABELS,
     "drug_codes": DRUG_CODES,
+    "drug_factors": DRUG_FACTORS,
     "proc_ranges": PROC_RANGES,
     "range_fixes": RANGE_FIXES,
     "icd_dictionary": ICD_DICTIONARY,

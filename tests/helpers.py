@@ -15,7 +15,7 @@ import pytest
 
 TABLES = [
     "claim_lines", "eligibility", "hcc_map", "hcc_hierarchy", "age_sex_bands", "model_formulas",
-    "model_factors", "factor_labels", "drug_codes", "proc_ranges", "range_fixes", "icd_dictionary",
+    "model_factors", "factor_labels", "drug_codes", "drug_factors", "proc_ranges", "range_fixes", "icd_dictionary",
 ]
 
 
