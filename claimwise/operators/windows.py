@@ -80,23 +80,26 @@ def version_numbers(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     )
 
 
-def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] | None = None,
                 name: str = "row_no", total: str = "group_rows") -> DataFrame:
     """``df`` with each row's number 1..n in ``order`` within its key, and n.
 
-    No key is numbered in one task, however many rows it has.  Rows are
-    sorted over all tasks by key and order and written once; each row's place
-    in that sort then gives its number, less the place where its key begins
-    in the same part, plus the key's rows in earlier parts.  These offsets
-    take one row per key and part.  Nulls come first and are values of their
-    own; rows equal in key and ``order`` get consecutive numbers in any order.
+    ``columns`` names what the result keeps of ``df``, the keys included (by
+    default everything).  No key is numbered in one task, however many rows it
+    has.  Rows are sorted over all tasks by key and order and written once;
+    each row's place in that sort then gives its number, less the place where
+    its key begins in the same part, plus the key's rows in earlier parts.
+    These offsets take one row per key and part.  Nulls come first and are
+    values of their own; rows equal in key and ``order`` get consecutive
+    numbers in any order.
     """
     from claimwise.sources.writers import job_folder, write_table
 
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = df.repartitionByRange(parts, *keys, *order).sortWithinPartitions(*keys, *order).withColumn(
-        "_place", F.monotonically_increasing_id())
+    columns = columns or df.columns
+    placed = df.repartitionByRange(parts, *keys, *order).sortWithinPartitions(*keys, *order).select(
+        *columns, F.monotonically_increasing_id().alias("_place"))
     placed = write_table(placed, job_folder(spark, "row_numbers"))
     # The upper bits of such an id are the number of the part.
     part = F.shiftright("_place", 33)
@@ -107,7 +110,7 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                            F.sum("_rows").over(group).alias(total))
     placed = placed.withColumn("_part", part)
     j = placed.join(starts, _same_keys(placed, starts, [*keys, "_part"]))
-    return j.select(*[placed[c] for c in df.columns], (F.col("_place") + F.col("_shift")).alias(name), total)
+    return j.select(*[placed[c] for c in columns], (F.col("_place") + F.col("_shift")).alias(name), total)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
