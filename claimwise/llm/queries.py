@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.llm import (archive, collisions, fuzzy_lines, language, mixing, one_bit_search, order_minhash, pieces,
-                           sentence_spans)
+                           prefix_trie, sentence_spans)
 from claimwise.sources.writers import job_folder
 
 
@@ -69,3 +69,11 @@ def document_pieces(spark: SparkSession, folder: str, model_file: str | None = N
     """The SentencePiece ids of every document; the model is piece_bpe_32k.model in TOKENIZER_DIR unless given."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.tokenize(_table(spark, folder, "documents"), model_file)
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every different beginning of the rebuilt conversations: who shares it, what follows, and the text it saves."""
+    nodes, ends = prefix_trie.prefix_trie(_table(spark, folder, "conversations"))
+    found = nodes.join(prefix_trie.list_digests(ends), prefix_trie.NODE, "left")
+    return found.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+                        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
