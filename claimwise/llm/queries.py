@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.llm import (archive, collisions, fuzzy_lines, language, mixing, one_bit_search, order_minhash, pieces,
-                           prefix_trie, sentence_spans)
+                           prefix_trie, sentence_spans, vector_codes)
+from claimwise.llm.groups import saved
 from claimwise.sources.writers import job_folder
 
 
@@ -77,3 +78,13 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     found = nodes.join(prefix_trie.list_digests(ends), prefix_trie.NODE, "left")
     return found.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
                         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, what it loses, what all vectors of its label lose, and the codebooks' digest."""
+    vectors = vector_codes.usable(_table(spark, folder, "embeddings"))
+    books = vector_codes.train_codebooks(vectors)
+    coded = saved(vector_codes.encode(vectors, books).select("vec_id", "label", "code", "error"), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
