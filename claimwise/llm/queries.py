@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.llm import (archive, collisions, fuzzy_lines, language, mixing, one_bit_search, order_minhash, pieces,
-                           prefix_trie, sentence_spans, vector_codes)
+                           prefix_trie, quality, sentence_spans, vector_codes)
 from claimwise.llm.groups import saved
 from claimwise.sources.writers import job_folder
 
@@ -88,3 +88,11 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
     return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, by a model that never saw the labels of the held-out fifth."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = quality.held_out()
+    model = quality.train(docs, _table(spark, folder, "labels").filter(~held_out))
+    return quality.scored(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
