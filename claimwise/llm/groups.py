@@ -41,7 +41,8 @@ def linked_components(items: DataFrame, contents: Callable[[DataFrame], DataFram
     their leaders in the same random order, so that most buckets of a group
     share a few leaders and repeat the same comparisons, made once.
     """
-    each = items.select("id", F.explode("keys").alias("bucket"))
+    # Dealt by bucket once: the count and the join both read this shuffle.
+    each = items.select("id", F.explode("keys").alias("bucket")).repartition("bucket")
     shared = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     rest = saved(each.join(shared, "bucket").withColumn("place", F.xxhash64("id")), "shared-buckets")
     texts = saved(contents(rest.select("id").distinct()), "compared-contents")
