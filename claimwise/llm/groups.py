@@ -27,16 +27,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def linked_components(items: DataFrame, contents: Callable[[DataFrame], DataFrame],
-                      alike: Callable[[Column, Column], Column]) -> DataFrame:
+                      alike: Callable[[Column, Column], Column],
+                      possible: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """(id, component) of the items that links connect, without comparing all pairs of a bucket.
 
     ``items`` has a unique ``id`` and an array ``keys`` of hashes; items with
     an equal key share a bucket.  ``contents`` returns (id, content) for a
     table of ids, and ``alike`` tells from two contents whether they are a
-    link.  In each round, the next few items of every bucket lead it and are
-    compared with all that come after them, but for those that links connect
-    to them already.  Buckets whose remaining items are all connected are
-    done.  So two items of a bucket end up either connected or compared, and
+    link.  ``possible`` tells from the column ``about`` of two items, a few
+    numbers, whether they can be one; other pairs count as compared.  In each
+    round, the next few items of every bucket lead it and are compared with
+    all that come after them, but for those that links connect to them
+    already.  Buckets whose remaining items are all connected are done.  So two items of a bucket end up either connected or compared, and
     a group of copies costs a few comparisons a member.  All buckets take
     their leaders in the same random order, so that most buckets of a group
     share a few leaders and repeat the same comparisons, made once.
@@ -44,7 +46,12 @@ def linked_components(items: DataFrame, contents: Callable[[DataFrame], DataFram
     # Dealt by bucket once: the count and the join both read this shuffle.
     each = items.select("id", F.explode("keys").alias("bucket")).repartition("bucket")
     shared = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    rest = saved(each.join(shared, "bucket").withColumn("place", F.xxhash64("id")), "shared-buckets")
+    rest = each.join(shared, "bucket").withColumn("place", F.xxhash64("id"))
+    if possible:
+        rest = rest.join(items.select("id", "about"), "id")
+    else:
+        rest = rest.withColumn("about", F.lit(0))
+    rest = saved(rest, "shared-buckets")
     texts = saved(contents(rest.select("id").distinct()), "compared-contents")
     member = items.sparkSession.createDataFrame([], "id long, component long")
     turn = 0
@@ -52,21 +59,24 @@ def linked_components(items: DataFrame, contents: Callable[[DataFrame], DataFram
         known = rest.join(member, "id", "left").withColumn("component", F.coalesce("component", "id"))
         mixed = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         known = saved(known.join(mixed.filter("low < high").select("bucket"), "bucket"), "open-buckets")
+        if known.isEmpty():
+            return member
         order = Window.partitionBy("bucket").orderBy("place", "id")
         lead = known.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= GROWTH**turn)
         lead = saved(lead.select("bucket", F.col("place").alias("first"), F.col("id").alias("b"),
-                                 F.col("component").alias("to")), "bucket-leaders")
+                                 F.col("component").alias("to"), F.col("about").alias("other")), "bucket-leaders")
         pairs = known.join(lead, "bucket").filter("place > first and component <> to")
+        if possible:
+            pairs = pairs.filter(possible(F.col("about"), F.col("other")))
         pairs = saved(pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct(), "bucket-pairs")
-        if pairs.isEmpty():
-            return member
-        sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("content").alias("x")), "a").join(
-            texts.select(F.col("id").alias("b"), F.col("content").alias("y")), "b")
-        found = saved(sides.filter(alike(F.col("x"), F.col("y"))).select("a", "b"), "bucket-links")
-        if not found.isEmpty():
-            member = components(member.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found))
+        if not pairs.isEmpty():
+            sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("content").alias("x")), "a").join(
+                texts.select(F.col("id").alias("b"), F.col("content").alias("y")), "b")
+            found = saved(sides.filter(alike(F.col("x"), F.col("y"))).select("a", "b"), "bucket-links")
+            if not found.isEmpty():
+                member = components(member.select(F.col("id").alias("a"), F.col("component").alias("b")).union(found))
         last = lead.groupBy("bucket").agg(F.max("first").alias("last"))
-        rest = known.join(last, "bucket").filter("place > last").select("bucket", "id", "place")
+        rest = known.join(last, "bucket").filter("place > last").select("bucket", "id", "place", "about")
         turn += 1
 
 

@@ -8,7 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.llm.groups import linked_components, saved
@@ -16,21 +16,26 @@ from claimwise.llm.text_arrays import mixed, shingles, slices, span_hashes
 
 WORDS, SIMILARITY = 5, 0.8
 SKETCHES, PICK = 32, 8
-#: Of few runs, the 8 smallest are seldom the same in two near-equal texts; texts of up to SHORT runs
-#: have more sketches, of 2 runs each.  Above 100 runs the others are enough, so both texts of a pair have them.
-SHORT, SHORT_SKETCHES, SHORT_PICK = 128, 8, 2
+#: Of few runs, the 8 smallest are seldom the same in two near-equal texts.  Texts of up to so many runs have
+#: more sketches, of fewer runs each: (runs, sketches, pick).  Longer texts than both of a pair don't need them.
+SHORT = [(48, 12, 4), (12, 8, 2)]
+#: Two bits of each order's smallest run; of 32 such pairs of bits, texts at similarity 0.8 differ in 5 on average,
+#: and in more than 12 once in 2,000 times.
+MOST_APART = 12
 #: Characters that one task turns into arrays at once.
 BATCH_CHARS = 1_000_000
 
 
-def order_sketches(runs: np.ndarray, count: np.ndarray, sketches: int = SKETCHES, pick: int = PICK) -> np.ndarray:
+def order_sketches(runs: np.ndarray, count: np.ndarray, sketches: int = SKETCHES,
+                   pick: int = PICK) -> tuple[np.ndarray, np.ndarray]:
     """``sketches`` hashes for each text that has runs of words (``count`` of them, all above 0).
 
     For each of ``sketches`` orders, the ``pick`` smallest runs of a text are
     taken and hashed together in the order in which they stand in the text.
+    The second array holds two bits of each order's smallest run, packed.
     """
     first = np.cumsum(count) - count
-    out = np.empty((len(count), sketches), np.uint64)
+    out, bits = np.empty((len(count), sketches), np.uint64), np.zeros(len(count), np.uint64)
     # Only values below a bound that a text's smallest runs all but surely keep are sorted.
     share = np.minimum(1.0, (pick + 4 * np.sqrt(pick) + 8) / count)
     bound = (np.minimum(share, 0.999999) * 2.0**64).astype(np.uint64)
@@ -46,24 +51,36 @@ def order_sketches(runs: np.ndarray, count: np.ndarray, sketches: int = SKETCHES
             have = np.bincount(owner[low], minlength=len(count))
         ranked = low[np.lexsort((value[low], owner[low]))]
         start = np.cumsum(have) - have
+        bits = (bits << np.uint64(2)) | (value[ranked[start]] & np.uint64(3))
         chosen = np.sort(ranked[np.arange(len(ranked)) - np.repeat(start, have) < pick])
         place = np.arange(len(chosen))
         taken = np.minimum(have, pick)
         place = place - np.repeat(np.cumsum(taken) - taken, taken)
         term = mixed(value[chosen] + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 7)
         out[:, k] = mixed(np.add.reduceat(term, np.cumsum(taken) - taken), 100 + k)
-    return out
+    return out, bits
 
 
-def all_sketches(runs: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
-    """The sketches of each text, for short texts those of few runs too."""
-    found = list(order_sketches(runs, count).view(np.int64))
-    short = count <= SHORT
-    if short.any():
-        more = mixed(order_sketches(runs[np.repeat(short, count)], count[short], SHORT_SKETCHES, SHORT_PICK), 8)
-        for i, own in zip(np.flatnonzero(short), more.view(np.int64)):
-            found[i] = np.concatenate([found[i], own])
-    return found
+def all_sketches(runs: np.ndarray, count: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The sketches of each text, for short texts those of few runs too, and the packed bits."""
+    own, bits = order_sketches(runs, count)
+    found = list(own.view(np.int64))
+    for most, sketches, pick in SHORT:
+        short = count <= most
+        if short.any():
+            more = mixed(order_sketches(runs[np.repeat(short, count)], count[short], sketches, pick)[0], 8 + pick)
+            for i, own in zip(np.flatnonzero(short), more.view(np.int64)):
+                found[i] = np.concatenate([found[i], own])
+    return found, bits
+
+
+def can_be_near(x: Column, y: Column) -> Column:
+    """Whether two texts can be near-equal, told from their numbers of runs and the bits of their smallest ones."""
+    size = F.least(x["runs"], y["runs"]) >= SIMILARITY * F.greatest(x["runs"], y["runs"])
+    apart = x["bits"].bitwiseXOR(y["bits"])
+    pairs = F.lit(0x5555555555555555)
+    apart = apart.bitwiseAND(pairs).bitwiseOR(F.shiftrightunsigned(apart, 1).bitwiseAND(pairs))
+    return size & (F.bit_count(apart) <= MOST_APART)
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,11 +90,11 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             runs, count = shingles(texts[part], WORDS)
             some = np.flatnonzero(count)
             if len(some):
-                found = all_sketches(runs, count[some])
+                found, bits = all_sketches(runs, count[some])
                 stop = np.cumsum(count[some])
                 whole = span_hashes(runs, stop - count[some], stop).view(np.int64)
                 yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[part][some], "whole": whole,
-                                    "sketches": found})
+                                    "sketches": found, "runs": count[some], "bits": bits.view(np.int64)})
 
 
 @lru_cache(maxsize=512)
@@ -121,7 +138,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     document.  Letter case and white space don't count.  Texts that are null
     or have no word link with nothing.  Texts of the same
     words are merged before any comparison.  A pair at similarity 0.8 shares
-    a sketch with probability 0.995 or more, short texts included.
+    a sketch and is compared with probability 0.99 or more, short texts included.
     """
     @F.pandas_udf("double")
     def similarity(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -129,18 +146,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     docs = docs.select("doc_id", "text")
     sketched = docs.filter("doc_id is not null and text is not null").mapInPandas(
-        _sketch, "doc_id long, whole long, sketches array<long>")
+        _sketch, "doc_id long, whole long, sketches array<long>, runs long, bits long")
     sketched = saved(sketched, "order-sketches")
     same = sketched.withColumn("h", F.xxhash64("sketches"))
-    first = same.groupBy("whole", "h").agg(F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"))
+    first = same.groupBy("whole", "h").agg(F.min("doc_id").alias("id"), F.first("sketches").alias("keys"),
+                                           F.first(F.struct("runs", "bits")).alias("about"))
     copies = same.select("doc_id", "whole", "h").join(first.select("whole", "h", "id"), ["whole", "h"])
 
-    first = saved(first.select("id", F.col("sketches").alias("keys")), "different-texts")
+    first = saved(first.select("id", "keys", "about"), "different-texts")
 
     def texts(ids: DataFrame) -> DataFrame:
         return docs.select(F.col("doc_id").alias("id"), F.col("text").alias("content")).join(ids, "id", "left_semi")
 
-    groups = linked_components(first, texts, lambda x, y: similarity(x, y) >= SIMILARITY)
+    groups = linked_components(first, texts, lambda x, y: similarity(x, y) >= SIMILARITY, can_be_near)
     found = copies.join(groups, "id", "left").groupBy("doc_id").agg(
         F.min(F.coalesce("component", "id")).alias("group_id"))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
