@@ -1,61 +1,44 @@
-"""Line deduplication: near-equal lines by MinHash over character shingles, one line kept of each group."""
+"""Line deduplication: near-equal lines by MinHash over character shingles, one line kept of each group.
 
-from __future__ import annotations
+Everything runs as DataFrame expressions.
+"""
 
-from collections.abc import Sequence
-from functools import lru_cache
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.llm.groups import linked_components, saved
-from claimwise.llm.text_arrays import BASE, mixed, slices
 
 #: Characters of a shingle.
 WIDTH = 5
-BANDS, ROWS = 12, 5
+BANDS, ROWS = 8, 3
 SIMILARITY = 0.8
-#: Characters that one task turns into arrays at once.
-BATCH_CHARS = 500_000
-
-
-@lru_cache(maxsize=4096)
-def line_shingles(line: str) -> frozenset[str]:
-    """The character shingles of a line: every run of 5 characters, overlapping; the whole line if it is shorter."""
-    return frozenset(line[i:i + WIDTH] for i in range(max(1, len(line) - WIDTH + 1)))
-
-
-def line_similarity(x: str, y: str) -> float:
-    """The exact Jaccard similarity of two lines' shingles."""
-    a, b = line_shingles(x), line_shingles(y)
-    both = len(a & b)
-    return both / (len(a) + len(b) - both)
-
-
-def line_bands(lines: Sequence[str], bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
-    """One row per line (none is empty): a hash of each band of ``rows`` minima over the hashes of its shingles."""
-    code = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), np.uint32)
-    size = np.array([len(x) for x in lines])
-    runs = np.maximum(size - WIDTH + 1, 1)
-    start, own = np.cumsum(runs) - runs, np.cumsum(size) - size
-    place = np.arange(runs.sum()) + np.repeat(own - start, runs)
-    # A shorter line is one shingle: nothing of the next line counts.
-    missing = np.repeat(np.maximum(WIDTH - size, 0), runs)
-    padded, total = np.concatenate([code, np.zeros(WIDTH, np.uint32)]).astype(np.uint64), np.zeros(len(place), np.uint64)
-    for k in range(WIDTH):
-        total = total * BASE + np.where(k < WIDTH - missing, padded[place + k], np.uint64(0))
-    value = (mixed(total, 1) >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(lines), bands), np.uint64)
-    # Multiples of a hash by odd numbers, modulo 2**32, put the shingles in as many different orders.
-    factors = (mixed(np.arange(bands * rows, dtype=np.uint64), 2) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    for b in range(bands):
-        key = np.full(len(lines), b, np.uint64)
-        for factor in factors[b * rows:(b + 1) * rows]:
-            key = mixed(key * BASE + np.minimum.reduceat(value * factor, start), 3)
-        out[:, b] = key
-    return out
+#: Four bits of each minimum are packed beside a line.  Of 24 such groups of bits, lines at similarity 0.8 differ in
+#: 4 or 5 on average, and in more than 10 once in 500 times.
+PACKED, MOST_APART = 12, 10
+
+
+def line_shingles(line: Column) -> Column:
+    """The character shingles of a line: every run of 5 characters, overlapping; the whole line if it is shorter.
+
+    Each is an array of its characters, in a structure.
+    """
+    # The line's characters beside themselves moved by 1 to 4 places; runs that reach over the end are cut off.
+    chars = F.split(line, "")
+    moved = [F.slice(chars, k + 1, F.greatest(F.size(chars) - WIDTH + 1, F.lit(1))).alias(f"c{k}") for k in range(WIDTH)]
+    return F.arrays_zip(*moved)
+
+
+def masks(number: int) -> list[int]:
+    """Constants that turn one hash of a shingle into ``number`` orders, by exclusive or.
+
+    The smallest value under a mask belongs to the hash nearest to the mask;
+    evenly spread masks so pick their shingles independently of each other.
+    """
+    spread = [int(k * 2**64 / number + 0x5851F42D4C957F2D) % 2**64 ^ (k * 0x14057B7EF767814F) % 2**56
+              for k in range(number)]
+    return [m - 2**64 if m >= 2**63 else m for m in spread]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -65,43 +48,62 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumns({"h": F.xxhash64("line"), "g": F.xxhash64(F.lit("line"), "line")})
 
 
-def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def can_be_alike(x: Column, y: Column) -> Column:
+    """Whether two lines can be near-equal, told from the packed bits of their minima."""
+    apart = F.lit(0)
+    for name in ("low", "high"):
+        d = x[name].bitwiseXOR(y[name])
+        for step in (1, 2):
+            d = d.bitwiseOR(F.shiftrightunsigned(d, step))
+        apart = apart + F.bit_count(d.bitwiseAND(F.lit(0x1111111111111111)))
+    return apart <= MOST_APART
+
+
+def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Lines of ``docs`` (doc_id, text) to drop: doc_id, line_no (from 0), kept_doc_id, kept_line_no.
 
     Lines are split at line feeds and compared without surrounding white
     space; blank lines are never dropped.  Equal lines are merged first.  For
-    each different line, the minima of ``bands * rows`` hashes over its
-    shingles form bands; lines that share a band are compared by the exact
-    Jaccard similarity of their shingles.  Of all lines connected by links of
-    at least ``similarity``, the one in the smallest document (there the
-    first) stays.  Null texts have no lines; lines of documents without a
-    doc_id match equal lines only.  With 12 bands of 5 rows a pair at
-    similarity 0.8 is compared with probability 0.99, at 0.9 with 0.99998.
+    each different line, the minima of 24 hashes over its shingles form 8
+    bands of 3; lines that share a band, and agree in enough of all minima,
+    are compared by the exact Jaccard similarity of their shingles.  Of all
+    lines connected by links of at least ``similarity``, the one in the
+    smallest document (there the first) stays.  Null texts have no lines;
+    lines of documents without a doc_id match equal lines only.  A pair at
+    similarity 0.8 is compared with probability 0.995, at 0.9 with 0.9999.
     """
-    @F.pandas_udf("array<long>")
-    def keys(line: pd.Series) -> pd.Series:
-        texts = line.tolist()
-        found = [line_bands(texts[part], bands, rows).view(np.int64) for part in slices(texts, BATCH_CHARS)]
-        return pd.Series([row for part in found for row in part])
-
-    @F.pandas_udf("boolean")
-    def alike(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([line_similarity(a, b) >= similarity for a, b in zip(x, y)], dtype=bool)
-
     docs = docs.select("doc_id", "text")
-    each = saved(_lines(docs).select("doc_id", "line_no", "h", "g", keys("line").alias("keys")), "line-bands")
-    lines = each.groupBy("h", "g").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys"))
-    lines = saved(lines.withColumn("id", F.monotonically_increasing_id()), "distinct-lines")
+    # One row a shingle: the minima then are plain aggregates, combined before the shuffle, which carries no text.
+    each = _lines(docs).select("doc_id", "h", "g", F.posexplode(line_shingles(F.col("line"))).alias("n", "shingle"))
+    each = each.select("doc_id", "h", "g", "n", F.xxhash64("shingle").alias("s"))
+    least = [F.min(F.col("s").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(masks(BANDS * ROWS))]
+    merged = each.groupBy("h", "g").agg(
+        F.min("doc_id").alias("doc_id"), F.count_if(F.col("n") == 0).alias("copies"), *least)
+    keys = [F.xxhash64(F.lit(b), *[f"m{k}" for k in range(b * ROWS, (b + 1) * ROWS)]) for b in range(BANDS)]
+
+    def packed(first: int) -> Column:
+        out = F.lit(0).cast("long")
+        for k in range(PACKED):
+            out = out.bitwiseOR(F.shiftleft(F.col(f"m{first + k}").bitwiseAND(F.lit(15)), 4 * k))
+        return out
+
+    lines = saved(merged.select(
+        F.monotonically_increasing_id().alias("id"), "h", "g", "doc_id", "copies", F.array(*keys).alias("keys"),
+        F.struct(packed(0).alias("low"), packed(PACKED).alias("high")).alias("about")), "distinct-lines")
 
     def texts(ids: DataFrame) -> DataFrame:
         wanted = lines.select("id", "h", "g", "doc_id").join(ids, "id", "left_semi")
         return _lines(docs).join(wanted, ["doc_id", "h", "g"]).select("id", F.col("line").alias("content")).dropDuplicates(["id"])
 
-    member = linked_components(lines.select("id", "keys"), texts, alike)
+    def alike(x: Column, y: Column) -> Column:
+        a, b = (F.array_distinct(line_shingles(c)) for c in (x, y))
+        both = F.size(F.array_intersect(a, b))
+        return both >= similarity * (F.size(a) + F.size(b) - both)
+
+    member = linked_components(lines.select("id", "keys", "about"), texts, alike, can_be_alike)
     grouped = lines.select("id", "h", "g", "copies").join(member, "id", "left").filter(
         "copies > 1 or component is not null").select("h", "g", F.coalesce("component", "id").alias("line_group"))
-    places = saved(each.select("doc_id", "line_no", "h", "g").join(saved(grouped, "repeated-lines"), ["h", "g"])
+    places = saved(_lines(docs).select("doc_id", "line_no", "h", "g").join(saved(grouped, "repeated-lines"), ["h", "g"])
                    .select("line_group", "doc_id", "line_no"), "repeated-places")
     first = places.groupBy("line_group").agg(F.min(F.struct("doc_id", "line_no")).alias("kept"))
     return places.join(first, "line_group").filter(F.struct("doc_id", "line_no") != F.col("kept")).select(

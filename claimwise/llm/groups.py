@@ -38,20 +38,23 @@ def linked_components(items: DataFrame, contents: Callable[[DataFrame], DataFram
     numbers, whether they can be one; other pairs count as compared.  In each
     round, the next few items of every bucket lead it and are compared with
     all that come after them, but for those that links connect to them
-    already.  Buckets whose remaining items are all connected are done.  So two items of a bucket end up either connected or compared, and
-    a group of copies costs a few comparisons a member.  All buckets take
-    their leaders in the same random order, so that most buckets of a group
-    share a few leaders and repeat the same comparisons, made once.
+    already.  Buckets whose remaining items are all connected are done.  So
+    two items of a bucket end up either connected or compared, and a group of
+    copies costs a few comparisons a member.  All buckets take their leaders
+    in the same order, so that most buckets of a group share a few leaders
+    and repeat the same comparisons, made once.
     """
     # Dealt by bucket once: the count and the join both read this shuffle.
     each = items.select("id", F.explode("keys").alias("bucket")).repartition("bucket")
-    shared = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    rest = each.join(shared, "bucket").withColumn("place", F.xxhash64("id"))
+    shared = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    rest = saved(each.join(shared, "bucket"), "shared-buckets")
+    # Items with most neighbours lead first: the text that a group's members were made from is near to all of them.
+    place = rest.groupBy("id").agg(F.struct(-F.sum("n"), F.xxhash64("id"), F.col("id")).alias("place"))
     if possible:
-        rest = rest.join(items.select("id", "about"), "id")
+        place = place.join(items.select("id", "about"), "id")
     else:
-        rest = rest.withColumn("about", F.lit(0))
-    rest = saved(rest, "shared-buckets")
+        place = place.withColumn("about", F.lit(0))
+    rest = saved(rest.drop("n").join(place, "id"), "placed-buckets")
     texts = saved(contents(rest.select("id").distinct()), "compared-contents")
     member = items.sparkSession.createDataFrame([], "id long, component long")
     turn = 0
@@ -61,7 +64,7 @@ def linked_components(items: DataFrame, contents: Callable[[DataFrame], DataFram
         known = saved(known.join(mixed.filter("low < high").select("bucket"), "bucket"), "open-buckets")
         if known.isEmpty():
             return member
-        order = Window.partitionBy("bucket").orderBy("place", "id")
+        order = Window.partitionBy("bucket").orderBy("place")
         lead = known.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= GROWTH**turn)
         lead = saved(lead.select("bucket", F.col("place").alias("first"), F.col("id").alias("b"),
                                  F.col("component").alias("to"), F.col("about").alias("other")), "bucket-leaders")

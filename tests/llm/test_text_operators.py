@@ -140,28 +140,11 @@ def test_repeated_lines_match_all_pairs(spark):
     assert fuzzy_lines.repeated_lines(documents(spark, [])).count() == 0
 
 
-def test_line_shingles_are_all_runs_of_five_characters():
-    for x in ["ab cdef", "人口 x", "人口🙂人口人口", "abcde", "x"]:
-        assert fuzzy_lines.line_shingles(x) == shingle_set(x)
-
-
-def test_bands_find_near_equal_lines_whatever_stands_beside_them():
-    r = random.Random(6)
-    lines = [prose(i, r.randrange(1, 30), 900) for i in range(1500)] + ["a", "ab", "人口🙂", "x" * 300_000]
-    edited = []
-    for x in lines:
-        # Up to one edit in 50 characters leaves a similarity of 0.8 or more.
-        for _ in range(len(x) // 50 if len(x) < 1000 else 0):
-            k = r.randrange(len(x))
-            x = x[:k] + "#" + x[k + 1:]
-        edited.append(x)
-    a, b = fuzzy_lines.line_bands(lines), fuzzy_lines.line_bands(edited)
-    near = np.array([fuzzy_lines.line_similarity(x, y) >= 0.8 for x, y in zip(lines, edited)])
-    assert near.sum() > 900 and (a == b).any(1)[near].mean() > 0.985
-    unlike = np.array([fuzzy_lines.line_similarity(x, y) < 0.3 for x, y in zip(lines, edited[1:])])
-    assert (a[:-1] == b[1:]).any(1)[unlike].mean() < 0.02
-    for k in (0, 700, 1500, 1501, 1502, 1503):
-        assert (fuzzy_lines.line_bands([lines[k]])[0] == a[k]).all()
+def test_line_shingles_are_all_runs_of_five_characters(spark):
+    lines = ["ab cdef", "人口 x", "人口🙂人口人口", "abcde", "x"]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string")
+    found = [["".join(c or "" for c in z) for z in r[0]] for r in rows.select(fuzzy_lines.line_shingles(rows.line)).collect()]
+    assert found == [[x[i:i + 5] for i in range(max(1, len(x) - 4))] for x in lines]
 
 
 def test_lines_of_one_long_word_are_compared_whole(spark):
