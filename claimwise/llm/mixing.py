@@ -61,12 +61,14 @@ def mixed_pieces(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     source, size (words), source_size and target.  The second has slot (the
     place in the mix), turn (0 for the first time), doc_id, first_word and words.
 
-    Documents of a source are laid end to end in an order given by a hash and
-    cut into blocks of equal words.  Slot j of the mix takes the fractional
-    part of j times the golden ratio, which runs evenly through [0, 1), and
-    the source whose part of the cumulated targets holds it.  The n-th slot
-    of a source gives its n-th block, starting over after the last.  Null
-    texts have no words and give nothing; a repeated doc_id counts once.
+    Slot j of the mix takes the fractional part of j times the golden ratio,
+    which runs evenly through [0, 1), and the source whose part of the
+    cumulated targets holds it.  Documents of a source are laid end to end in
+    an order given by a hash, over again if the target is more than they
+    have, and cut into as many blocks of equal words as the source has slots,
+    so that these blocks together are its target.  The n-th slot of a source
+    gives its n-th block.  Null texts have no words and give nothing; a
+    repeated doc_id counts once.
     """
     spark = docs.sparkSession
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -77,34 +79,42 @@ def mixed_pieces(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     target, all_words = targets(totals), sum(totals.values())
     block = max(1, min(BLOCK_WORDS, all_words // LEAST_SLOTS))
     slots = round(all_words / block)
-    plan, low = [], 0.0
-    for s in sorted(totals, key=lambda s: (s is None, s or "")):
-        high, blocks = low + target[s] / max(all_words, 1), max(1, round(totals[s] / block))
-        plan.append((s, totals[s], target[s], blocks, *divmod(totals[s], blocks), low, high))
+    order = sorted(totals, key=lambda s: (s is None, s or ""))
+    parts, low = [], 0.0
+    for s in order:
+        high = low + target[s] / max(all_words, 1)
+        parts.append((s, low, high))
         low = high
-    plan = F.broadcast(spark.createDataFrame(plan, "source string, source_size long, target double, blocks long, "
-                                                   "length long, longer long, low double, high double"))
-    about = sized.join(plan, sized["source"].eqNullSafe(plan["source"])).drop(plan["source"])
-
+    parts = F.broadcast(spark.createDataFrame(parts, "of string, low double, high double"))
     u = (F.col("slot") * F.lit(GOLDEN)) % 1.0
-    given = spark.range(slots).withColumnRenamed("id", "slot").join(plan, (u >= F.col("low")) & (u < F.col("high")))
-    given = running_start(given.select("slot", "source", "blocks"), "source", [F.col("slot")], F.lit(1),
+    given = spark.range(slots).withColumnRenamed("id", "slot").join(parts, (u >= F.col("low")) & (u < F.col("high")))
+    given = running_start(given.select("slot", "of"), "of", [F.col("slot")], F.lit(1),
                           F.floor(F.col("slot") * BUCKETS / max(slots, 1)))
-    # The schedule can give a source a slot or two more than three times its blocks.
-    given = given.filter(F.col("start") < MOST_TIMES * F.col("blocks")).select(
-        "slot", F.col("source").alias("of"), F.expr("start % blocks").alias("block"),
-        F.expr("start div blocks").alias("turn"))
+    given = saved(given.select("slot", "of", F.col("start").alias("block")), "mix-schedule")
+    count = {r[0]: r[1] for r in given.groupBy("of").agg(F.count(F.lit(1))).collect()}
+    # A source too small for the schedule gets one slot behind it.
+    late = [s for s in order if round(target[s]) and s not in count]
+    given = given.unionByName(spark.createDataFrame([(slots + i, s, 0) for i, s in enumerate(late)],
+                                                    "slot long, of string, block long"))
+    plan = [(s, totals[s], target[s], round(target[s]), *divmod(round(target[s]), count.get(s, 1))) for s in order]
+    plan = F.broadcast(spark.createDataFrame(plan, "source string, source_size long, target double, wanted long, "
+                                                   "length long, longer long"))
+    about = sized.join(plan, sized["source"].eqNullSafe(plan["source"])).drop(plan["source"])
 
     key = F.xxhash64("doc_id")
     laid = running_start(about.filter("size > 0"), "source", [key, F.col("doc_id")], F.col("size"),
                          F.pmod(F.shiftright(key, 40), F.lit(BUCKETS)))
+    # The text of a source runs on from its start until the source has given what it shall, at most three times over.
+    laid = laid.filter("start < wanted").withColumn(
+        "turn", F.explode(F.sequence(F.lit(0).cast("long"), F.expr("(wanted - 1 - start) div source_size"))))
+    laid = laid.withColumn("start", F.expr("start + turn * source_size")).withColumn("end", F.expr("least(start + size, wanted)"))
     # The first `longer` blocks of a source have length + 1 words, the others length.
-    holds = "if({0} < longer * (length + 1), {0} div (length + 1), longer + ({0} - longer * (length + 1)) div length)"
+    holds = ("if({0} < longer * (length + 1), {0} div (length + 1), "
+             "longer + ({0} - longer * (length + 1)) div greatest(length, 1))")
     begin = "({0} * length + least({0}, longer))"
-    cut = laid.withColumn("block", F.explode(F.sequence(F.expr(holds.format("start")),
-                                                        F.expr(holds.format("(start + size - 1)")))))
+    cut = laid.withColumn("block", F.explode(F.sequence(F.expr(holds.format("start")), F.expr(holds.format("(end - 1)")))))
     cut = cut.withColumns({"first": F.greatest("start", F.expr(begin.format("block"))),
-                           "stop": F.least(F.expr("start + size"), F.expr(begin.format("(block + 1)")))})
+                           "stop": F.least("end", F.expr(begin.format("(block + 1)")))})
     pieces = cut.join(given, F.col("source").eqNullSafe(F.col("of")) & (cut["block"] == given["block"])).select(
         "slot", "turn", "doc_id", F.expr("first - start").alias("first_word"), F.expr("stop - first").alias("words"))
     return about.select("doc_id", "source", "size", "source_size", "target"), pieces
