@@ -96,7 +96,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         return _lines(docs).join(wanted, ["doc_id", "h", "g"]).select("id", F.col("line").alias("content")).dropDuplicates(["id"])
 
     def alike(x: Column, y: Column) -> Column:
-        a, b = (F.array_distinct(line_shingles(c)) for c in (x, y))
+        # Sets of numbers are compared by hashing, sets of structures pair by pair.
+        a, b = (F.array_distinct(F.transform(line_shingles(c), lambda z: F.xxhash64(z))) for c in (x, y))
         both = F.size(F.array_intersect(a, b))
         return both >= similarity * (F.size(a) + F.size(b) - both)
 

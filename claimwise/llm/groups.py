@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimwise.sources.writers import job_folder, write_table
 
 #: A bucket has one leader in the first round, and in each later one so many times more.
-GROWTH = 30
+GROWTH = 1000
 #: Spark removes the shuffle files of a query as it ends; what ``saved`` returns is read from its own files.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -55,7 +55,6 @@ def linked_components(items: DataFrame, contents: Callable[[DataFrame], DataFram
     else:
         place = place.withColumn("about", F.lit(0))
     rest = saved(rest.drop("n").join(place, "id"), "placed-buckets")
-    texts = saved(contents(rest.select("id").distinct()), "compared-contents")
     member = items.sparkSession.createDataFrame([], "id long, component long")
     turn = 0
     while True:
@@ -73,6 +72,8 @@ def linked_components(items: DataFrame, contents: Callable[[DataFrame], DataFram
             pairs = pairs.filter(possible(F.col("about"), F.col("other")))
         pairs = saved(pairs.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct(), "bucket-pairs")
         if not pairs.isEmpty():
+            ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+            texts = saved(contents(ids), "compared-contents")
             sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("content").alias("x")), "a").join(
                 texts.select(F.col("id").alias("b"), F.col("content").alias("y")), "b")
             found = saved(sides.filter(alike(F.col("x"), F.col("y"))).select("a", "b"), "bucket-links")

@@ -22,6 +22,8 @@ SHORT = [(48, 12, 4), (12, 8, 2)]
 #: Two bits of each order's smallest run; of 32 such pairs of bits, texts at similarity 0.8 differ in 5 on average,
 #: and in more than 12 once in 2,000 times.
 MOST_APART = 12
+#: Each run turns one of 64 * WORDS_KEPT bits of its text over.
+WORDS_KEPT = 16
 #: Characters that one task turns into arrays at once.
 BATCH_CHARS = 1_000_000
 
@@ -74,9 +76,25 @@ def all_sketches(runs: np.ndarray, count: np.ndarray) -> tuple[list[np.ndarray],
     return found, bits
 
 
+def odd_sketches(runs: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """For each text, 64 * WORDS_KEPT bits: whether an odd number of its runs falls on each of them.
+
+    A run that only one of two texts has changes one bit at most, so the
+    texts have at least as many such runs as their bits differ.
+    """
+    bits = 64 * WORDS_KEPT
+    place = (mixed(runs, 6) % np.uint64(bits)).astype(np.int64) + np.repeat(np.arange(len(count)) * bits, count)
+    odd = np.bincount(place, minlength=bits * len(count)) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(count), WORDS_KEPT)
+
+
 def can_be_near(x: Column, y: Column) -> Column:
-    """Whether two texts can be near-equal, told from their numbers of runs and the bits of their smallest ones."""
-    size = F.least(x["runs"], y["runs"]) >= SIMILARITY * F.greatest(x["runs"], y["runs"])
+    """Whether two texts can be near-equal, told from their numbers of runs and their bits.
+
+    At similarity s, at most (1 - s) / (1 + s) of all runs of both texts stand in one of them only.
+    """
+    differ = sum(F.bit_count(x["odd"][k].bitwiseXOR(y["odd"][k])) for k in range(WORDS_KEPT))
+    size = differ <= (1 - SIMILARITY) / (1 + SIMILARITY) * (x["runs"] + y["runs"]) + 1e-6
     apart = x["bits"].bitwiseXOR(y["bits"])
     pairs = F.lit(0x5555555555555555)
     apart = apart.bitwiseAND(pairs).bitwiseOR(F.shiftrightunsigned(apart, 1).bitwiseAND(pairs))
@@ -94,7 +112,8 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 stop = np.cumsum(count[some])
                 whole = span_hashes(runs, stop - count[some], stop).view(np.int64)
                 yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[part][some], "whole": whole,
-                                    "sketches": found, "runs": count[some], "bits": bits.view(np.int64)})
+                                    "sketches": found, "runs": count[some], "bits": bits.view(np.int64),
+                                    "odd": list(odd_sketches(runs, count[some]))})
 
 
 @lru_cache(maxsize=512)
@@ -146,11 +165,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     docs = docs.select("doc_id", "text")
     sketched = docs.filter("doc_id is not null and text is not null").mapInPandas(
-        _sketch, "doc_id long, whole long, sketches array<long>, runs long, bits long")
+        _sketch, "doc_id long, whole long, sketches array<long>, runs long, bits long, odd array<long>")
     sketched = saved(sketched, "order-sketches")
     same = sketched.withColumn("h", F.xxhash64("sketches"))
     first = same.groupBy("whole", "h").agg(F.min("doc_id").alias("id"), F.first("sketches").alias("keys"),
-                                           F.first(F.struct("runs", "bits")).alias("about"))
+                                           F.first(F.struct("runs", "bits", "odd")).alias("about"))
     copies = same.select("doc_id", "whole", "h").join(first.select("whole", "h", "id"), ["whole", "h"])
 
     first = saved(first.select("id", "keys", "about"), "different-texts")

@@ -263,3 +263,29 @@ def test_ids_equal_the_library_of_the_model(spark, model_file):
         assert rows[i].n_tokens == len(rows[i].token_ids) and rows[i].round_trip == ("▁" not in text)
     assert rows[len(texts)][1:] == (None, None, None)
     assert pieces.tokenize(documents(spark, []), model_file).count() == 0
+
+
+def test_near_texts_are_never_ruled_out_by_their_odd_bits():
+    r = np.random.default_rng(5)
+    for n in (1, 5, 40, 700, 9000):
+        a = r.integers(0, 2**63, n).astype(np.uint64)
+        b = np.concatenate([a[n // 10:], r.integers(0, 2**63, n // 10).astype(np.uint64)])
+        x, y = order_minhash.odd_sketches(np.concatenate([a, b]), np.array([len(a), len(b)]))
+        differ = sum(int(v).bit_count() for v in (x ^ y).view(np.uint64))
+        assert differ <= len(np.setxor1d(a, b)) <= (len(a) + len(b)) / 9 + 1e-6
+
+
+def test_small_sources_meet_their_targets_in_a_mix_of_large_blocks(spark, monkeypatch):
+    # With few slots a block has about 1,000 words, as in a corpus of 67 million.
+    monkeypatch.setattr(mixing, "LEAST_SLOTS", 64)
+    texts = [prose(i, 700) for i in range(100)] + [prose(200 + i, 100) for i in range(5)] + [prose(300, 3), None, ""]
+    sources = ["a"] * 100 + ["b"] * 5 + ["c", "d", None]
+    sizes, pieces = mixing.mixed_pieces(documents(spark, texts, sources=sources))
+    taken = {r.doc_id: r.words for r in pieces.groupBy("doc_id").agg({"words": "sum"}).toDF("doc_id", "words").collect()}
+    given, want = {}, {}
+    for r in sizes.collect():
+        assert taken.get(r.doc_id, 0) <= 3 * r.size
+        given[r.source], want[r.source] = given.get(r.source, 0) + taken.get(r.doc_id, 0), r.target
+    assert want["b"] == 1500 and want["c"] == 9
+    assert all(abs(given[s] - want[s]) <= 1 for s in want)
+    assert pieces.select("slot").distinct().count() == pieces.agg({"slot": "max"}).first()[0] + 1
