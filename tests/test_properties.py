@@ -75,12 +75,10 @@ def test_class_join_is_the_range_join_within_a_class(spark, base):
 def test_range_join_runs_over_distinct_codes_not_lines(spark, base):
     t = Tables(spark, base)
     plan = pr.tag_claim_sections(t.claim_lines, t.proc_ranges)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
     lines = plan.split("\n")
-    loops = [i for i, line in enumerate(lines) if "BroadcastNestedLoopJoin" in line]
-    assert loops, "the interval join is expected to be a broadcast nested loop over the range table"
-    for i in loops:
-        streamed = lines[i + 1]
-        assert "HashAggregate(keys=[proc_cd" in streamed, streamed
+    begun = next(i for i, line in enumerate(lines) if "Generate explode(transform(sequence(0, length(proc_cd" in line)
+    assert any("HashAggregate(keys=[proc_cd" in line for line in lines[begun + 1:begun + 4]), lines[begun:begun + 4]
 
 
 def test_claim_filters_and_columns_reach_the_scan(spark, base):
