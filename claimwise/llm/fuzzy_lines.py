@@ -92,7 +92,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         F.struct(packed(0).alias("low"), packed(PACKED).alias("high")).alias("about")), "distinct-lines")
 
     def texts(ids: DataFrame) -> DataFrame:
-        wanted = lines.select("id", "h", "g", "doc_id").join(ids, "id", "left_semi")
+        # Written, so that its real size decides whether it goes to the lines or all lines are shuffled.
+        wanted = saved(lines.select("id", "h", "g", "doc_id").join(ids, "id", "left_semi"), "compared-lines")
         return _lines(docs).join(wanted, ["doc_id", "h", "g"]).select("id", F.col("line").alias("content")).dropDuplicates(["id"])
 
     def alike(x: Column, y: Column) -> Column:

@@ -82,10 +82,11 @@ def odd_sketches(runs: np.ndarray, count: np.ndarray) -> np.ndarray:
     A run that only one of two texts has changes one bit at most, so the
     texts have at least as many such runs as their bits differ.
     """
-    bits = 64 * WORDS_KEPT
-    place = (mixed(runs, 6) % np.uint64(bits)).astype(np.int64) + np.repeat(np.arange(len(count)) * bits, count)
-    odd = np.bincount(place, minlength=bits * len(count)) % 2
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(count), WORDS_KEPT)
+    place = mixed(runs, 6) % np.uint64(64 * WORDS_KEPT)
+    out = np.zeros((len(count), WORDS_KEPT), np.uint64)
+    word = np.repeat(np.arange(len(count)) * WORDS_KEPT, count) + (place >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(out.reshape(-1), word, np.uint64(1) << (place & np.uint64(63)))
+    return out.view(np.int64)
 
 
 def can_be_near(x: Column, y: Column) -> Column:
