@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.llm.groups import linked_components, saved
+from claimwise.operators.relational import broadcast_if_small
 
 #: Characters of a shingle.
 WIDTH = 5
@@ -94,7 +95,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     def texts(ids: DataFrame) -> DataFrame:
         # Written, so that its real size decides whether it goes to the lines or all lines are shuffled.
         wanted = saved(lines.select("id", "h", "g", "doc_id").join(ids, "id", "left_semi"), "compared-lines")
-        return _lines(docs).join(wanted, ["doc_id", "h", "g"]).select("id", F.col("line").alias("content")).dropDuplicates(["id"])
+        return _lines(docs).join(broadcast_if_small(wanted), ["doc_id", "h", "g"]).select("id", F.col("line").alias("content")).dropDuplicates(["id"])
 
     def alike(x: Column, y: Column) -> Column:
         # Sets of numbers are compared by hashing, sets of structures pair by pair.
