@@ -183,6 +183,18 @@ def test_a_repeated_passage_goes_to_its_last_sentence(spark, sizes):
     assert found[0].text.split() == f"{prose(3, 30)}. {prose(4, 9)}.".split()
 
 
+def test_a_passage_cut_out_of_the_middle_of_sentences_is_found(spark):
+    # Of the 55 shared words, 25 stand in whole sentences; the other passage shares 40 words only and stays.
+    whole = f"{prose(40, 12)}. {prose(41, 13)}."
+    passage = f"{prose(42, 15)}. {whole} {prose(43, 15)}"
+    short = f"{prose(44, 7)}. {prose(45, 12)}. {prose(46, 13)}. {prose(47, 8)}"
+    around = [(prose(50 + k, 9), prose(60 + k, 9)) for k in range(4)]
+    texts = [f"{a} {p} {b}." for p, (a, b) in zip([passage, passage, short, short], around)]
+    found = sentence_spans.repeated_passages(documents(spark, texts)).collect()
+    assert [(r.doc_id, r.first_doc_ids, r.removed_words) for r in found] == [(1, [0], 25)]
+    assert found[0].text.split() == texts[1].replace(whole, "").split()
+
+
 def test_sentences_join_to_the_text():
     assert sentence_spans.sentences("กข  กข ก") == ["กข  ", "กข ", "ก"]
     for text in ["One. Two!  Three\nfour?\n\n", "", "no end", "a.b c... d”. e", "\n", "x.\n", "人。口！」人", "กข  กข ก"]:
