@@ -1,45 +1,72 @@
 """Line deduplication: near-equal lines by MinHash over character shingles, one line kept of each group.
 
-Everything runs as DataFrame expressions.
+Lines are cut into shingles and hashed as arrays of a whole batch; everything
+else runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import lru_cache
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.llm.groups import linked_components, saved
+from claimwise.llm.text_arrays import BASE, mixed, slices
 from claimwise.operators.relational import broadcast_if_small
 
 #: Characters of a shingle.
 WIDTH = 5
-BANDS, ROWS = 8, 3
+BANDS, ROWS = 12, 5
 SIMILARITY = 0.8
-#: Four bits of each minimum are packed beside a line.  Of 24 such groups of bits, lines at similarity 0.8 differ in
-#: 4 or 5 on average, and in more than 10 once in 500 times.
-PACKED, MOST_APART = 12, 10
-
-
-def line_shingles(line: Column) -> Column:
-    """The character shingles of a line: every run of 5 characters, overlapping; the whole line if it is shorter.
-
-    Each is an array of its characters, in a structure.
-    """
-    # The line's characters beside themselves moved by 1 to 4 places; runs that reach over the end are cut off.
-    chars = F.split(line, "")
-    moved = [F.slice(chars, k + 1, F.greatest(F.size(chars) - WIDTH + 1, F.lit(1))).alias(f"c{k}") for k in range(WIDTH)]
-    return F.arrays_zip(*moved)
-
-
-def masks(number: int) -> list[int]:
-    """Constants that turn one hash of a shingle into ``number`` orders, by exclusive or.
-
-    The smallest value under a mask belongs to the hash nearest to the mask;
-    evenly spread masks so pick their shingles independently of each other.
-    """
-    spread = [int(k * 2**64 / number + 0x5851F42D4C957F2D) % 2**64 ^ (k * 0x14057B7EF767814F) % 2**56
-              for k in range(number)]
-    return [m - 2**64 if m >= 2**63 else m for m in spread]
+#: Two bits of each minimum are packed beside a line.  Of 60 such pairs of bits, lines at similarity 0.8 differ in 9
+#: on average, and in more than 18 once in 800 times.
+MOST_APART = 18
+#: Characters that one task turns into arrays at once.
+BATCH_CHARS = 500_000
+SKETCH = [f"k{b}" for b in range(BANDS)] + ["low", "high"]
+
+
+@lru_cache(maxsize=4096)
+def line_shingles(line: str) -> frozenset[str]:
+    """The character shingles of a line: every run of 5 characters, overlapping; the whole line if it is shorter."""
+    return frozenset(line[i:i + WIDTH] for i in range(max(1, len(line) - WIDTH + 1)))
+
+
+def line_similarity(x: str, y: str) -> float:
+    """The exact Jaccard similarity of two lines' shingles."""
+    a, b = line_shingles(x), line_shingles(y)
+    both = len(a & b)
+    return both / (len(a) + len(b) - both)
+
+
+def line_sketches(lines: Sequence[str]) -> np.ndarray:
+    """One column per line (none is empty): hashes of its 12 bands of 5 minima, and two rows of packed bits."""
+    code = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    size = np.array([len(x) for x in lines])
+    runs = np.maximum(size - WIDTH + 1, 1)
+    start, own = np.cumsum(runs) - runs, np.cumsum(size) - size
+    place = np.arange(runs.sum()) + np.repeat(own - start, runs)
+    padded, total = np.concatenate([code, np.zeros(WIDTH, np.uint32)]).astype(np.uint64), np.zeros(len(place), np.uint64)
+    # A shorter line is one shingle: nothing of the next line counts.
+    have = np.repeat(np.minimum(size, WIDTH), runs)
+    for k in range(WIDTH):
+        total = total * BASE + np.where(k < have, padded[place + k], np.uint64(0))
+    value = (mixed(total, 1) >> np.uint64(32)).astype(np.uint32)
+    # Multiples of a hash by odd numbers, modulo 2**32, put the shingles in as many different orders.
+    factors = (mixed(np.arange(BANDS * ROWS, dtype=np.uint64), 2) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    out = np.zeros((BANDS + 2, len(lines)), np.uint64)
+    for b in range(BANDS):
+        key, bits = np.full(len(lines), b, np.uint64), out[BANDS + b * 2 // BANDS]
+        for factor in factors[b * ROWS:(b + 1) * ROWS]:
+            least = np.minimum.reduceat(value * factor, start).astype(np.uint64)
+            key = mixed(key * BASE + least, 3)
+            bits[:] = bits << np.uint64(2) | least >> np.uint64(5) & np.uint64(3)
+        out[b] = key
+    return out.view(np.int64)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -54,9 +81,7 @@ def can_be_alike(x: Column, y: Column) -> Column:
     apart = F.lit(0)
     for name in ("low", "high"):
         d = x[name].bitwiseXOR(y[name])
-        for step in (1, 2):
-            d = d.bitwiseOR(F.shiftrightunsigned(d, step))
-        apart = apart + F.bit_count(d.bitwiseAND(F.lit(0x1111111111111111)))
+        apart = apart + F.bit_count(d.bitwiseOR(F.shiftrightunsigned(d, 1)).bitwiseAND(F.lit(0x5555555555555555)))
     return apart <= MOST_APART
 
 
@@ -65,43 +90,39 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
     Lines are split at line feeds and compared without surrounding white
     space; blank lines are never dropped.  Equal lines are merged first.  For
-    each different line, the minima of 24 hashes over its shingles form 8
-    bands of 3; lines that share a band, and agree in enough of all minima,
+    each different line, the minima of 60 hashes over its shingles form 12
+    bands of 5; lines that share a band, and agree in enough of all minima,
     are compared by the exact Jaccard similarity of their shingles.  Of all
     lines connected by links of at least ``similarity``, the one in the
     smallest document (there the first) stays.  Null texts have no lines;
     lines of documents without a doc_id match equal lines only.  A pair at
-    similarity 0.8 is compared with probability 0.995, at 0.9 with 0.9999.
+    similarity 0.8 is compared with probability 0.99, at 0.9 with 0.9999.
     """
-    docs = docs.select("doc_id", "text")
-    # One row a shingle: the minima then are plain aggregates, combined before the shuffle, which carries no text.
-    each = _lines(docs).select("doc_id", "h", "g", F.posexplode(line_shingles(F.col("line"))).alias("n", "shingle"))
-    each = each.select("doc_id", "h", "g", "n", F.xxhash64("shingle").alias("s"))
-    least = [F.min(F.col("s").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(masks(BANDS * ROWS))]
-    merged = each.groupBy("h", "g").agg(
-        F.min("doc_id").alias("doc_id"), F.count_if(F.col("n") == 0).alias("copies"), *least)
-    keys = [F.xxhash64(F.lit(b), *[f"m{k}" for k in range(b * ROWS, (b + 1) * ROWS)]) for b in range(BANDS)]
-
-    def packed(first: int) -> Column:
-        out = F.lit(0).cast("long")
-        for k in range(PACKED):
-            out = out.bitwiseOR(F.shiftleft(F.col(f"m{first + k}").bitwiseAND(F.lit(15)), 4 * k))
-        return out
+    @F.pandas_udf(", ".join(f"{c} long" for c in SKETCH))
+    def sketch(line: pd.Series) -> pd.DataFrame:
+        texts = line.tolist()
+        found = [line_sketches(texts[part]) for part in slices(texts, BATCH_CHARS)]
+        found = np.concatenate(found, axis=1) if found else np.zeros((len(SKETCH), 0), np.int64)
+        return pd.DataFrame(dict(zip(SKETCH, found)))
 
+    @F.pandas_udf("boolean")
+    def alike(x: pd.Series, y: pd.Series) -> pd.Series:
+        return pd.Series([line_similarity(a, b) >= similarity for a, b in zip(x, y)], dtype=bool)
+
+    docs = docs.select("doc_id", "text")
+    each = _lines(docs).select("doc_id", "h", "g", sketch("line").alias("sketch")).select("doc_id", "h", "g", "sketch.*")
+    # Equal lines have equal sketches, so the minimum is any of them; it is combined before the shuffle, without sorting.
+    merged = each.groupBy("h", "g").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
+                                        *[F.min(c).alias(c) for c in SKETCH])
     lines = saved(merged.select(
-        F.monotonically_increasing_id().alias("id"), "h", "g", "doc_id", "copies", F.array(*keys).alias("keys"),
-        F.struct(packed(0).alias("low"), packed(PACKED).alias("high")).alias("about")), "distinct-lines")
+        F.monotonically_increasing_id().alias("id"), "h", "g", "doc_id", "copies",
+        F.array(*SKETCH[:BANDS]).alias("keys"), F.struct("low", "high").alias("about")), "distinct-lines")
 
     def texts(ids: DataFrame) -> DataFrame:
         # Written, so that its real size decides whether it goes to the lines or all lines are shuffled.
         wanted = saved(lines.select("id", "h", "g", "doc_id").join(ids, "id", "left_semi"), "compared-lines")
-        return _lines(docs).join(broadcast_if_small(wanted), ["doc_id", "h", "g"]).select("id", F.col("line").alias("content")).dropDuplicates(["id"])
-
-    def alike(x: Column, y: Column) -> Column:
-        # Sets of numbers are compared by hashing, sets of structures pair by pair.
-        a, b = (F.array_distinct(F.transform(line_shingles(c), lambda z: F.xxhash64(z))) for c in (x, y))
-        both = F.size(F.array_intersect(a, b))
-        return both >= similarity * (F.size(a) + F.size(b) - both)
+        return _lines(docs).join(broadcast_if_small(wanted), ["doc_id", "h", "g"]).select(
+            "id", F.col("line").alias("content")).dropDuplicates(["id"])
 
     member = linked_components(lines.select("id", "keys", "about"), texts, alike, can_be_alike)
     grouped = lines.select("id", "h", "g", "copies").join(member, "id", "left").filter(

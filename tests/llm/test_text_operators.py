@@ -140,11 +140,29 @@ def test_repeated_lines_match_all_pairs(spark):
     assert fuzzy_lines.repeated_lines(documents(spark, [])).count() == 0
 
 
-def test_line_shingles_are_all_runs_of_five_characters(spark):
+def test_line_shingles_are_all_runs_of_five_characters():
     lines = ["ab cdef", "人口 x", "人口🙂人口人口", "abcde", "x"]
-    rows = spark.createDataFrame([(x,) for x in lines], "line string")
-    found = [["".join(c or "" for c in z) for z in r[0]] for r in rows.select(fuzzy_lines.line_shingles(rows.line)).collect()]
-    assert found == [[x[i:i + 5] for i in range(max(1, len(x) - 4))] for x in lines]
+    assert [fuzzy_lines.line_shingles(x) for x in lines] == [{x[i:i + 5] for i in range(max(1, len(x) - 4))} for x in lines]
+    # A line's sketch doesn't depend on the lines around it.
+    alone = np.concatenate([fuzzy_lines.line_sketches([x]) for x in lines], axis=1)
+    assert (fuzzy_lines.line_sketches(lines) == alone).all()
+
+
+def test_near_equal_lines_share_a_band_and_most_packed_bits():
+    # 2,000 pairs of made-up lines just above the least similarity.
+    r, pairs = random.Random(5), []
+    while len(pairs) < 2000:
+        x = prose(r.random(), 20)
+        at = [r.randrange(len(x)) for _ in range(3)]
+        y = "".join("#" if i in at else c for i, c in enumerate(x))
+        if 0.8 <= fuzzy_lines.line_similarity(x, y) < 0.84:
+            pairs.append((x, y))
+    a, b = (fuzzy_lines.line_sketches(side) for side in zip(*pairs))
+    n = fuzzy_lines.BANDS
+    apart = [sum((d | d >> 1 & 0x7FFFFFFFFFFFFFFF).__and__(0x5555555555555555).bit_count() for d in pair)
+             for pair in (a[n:] ^ b[n:]).T.tolist()]
+    found = (a[:n] == b[:n]).any(axis=0) & (np.array(apart) <= fuzzy_lines.MOST_APART)
+    assert found.mean() > 0.985
 
 
 def test_lines_of_one_long_word_are_compared_whole(spark):
