@@ -25,21 +25,29 @@ SIMILARITY = 0.8
 #: Two bits of each minimum are packed beside a line.  Of 60 such pairs of bits, lines at similarity 0.8 differ in 9
 #: on average, and in more than 18 once in 800 times.
 MOST_APART = 18
-#: Characters that one task turns into arrays at once.
-BATCH_CHARS = 500_000
+#: Characters turned into arrays at once: so many that the arrays stay in a core's cache.
+BATCH_CHARS = 100_000
 SKETCH = [f"k{b}" for b in range(BANDS)] + ["low", "high"]
 
 
 @lru_cache(maxsize=4096)
-def line_shingles(line: str) -> frozenset[str]:
-    """The character shingles of a line: every run of 5 characters, overlapping; the whole line if it is shorter."""
-    return frozenset(line[i:i + WIDTH] for i in range(max(1, len(line) - WIDTH + 1)))
+def line_shingles(line: str) -> np.ndarray:
+    """Hashes, sorted, of a line's different shingles: every run of 5 characters, overlapping; a shorter line whole."""
+    code = np.frombuffer(line.ljust(WIDTH, "\0").encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    runs = len(code) - WIDTH + 1
+    total = code[:runs]
+    for k in range(1, WIDTH):
+        total = total * BASE + code[k:k + runs]
+    total.sort()
+    return total[np.concatenate([[True], total[1:] != total[:-1]])]
 
 
 def line_similarity(x: str, y: str) -> float:
     """The exact Jaccard similarity of two lines' shingles."""
     a, b = line_shingles(x), line_shingles(y)
-    both = len(a & b)
+    both = np.concatenate([a, b])
+    both.sort()
+    both = int(np.count_nonzero(both[1:] == both[:-1]))
     return both / (len(a) + len(b) - both)
 
 

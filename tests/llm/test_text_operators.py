@@ -140,9 +140,12 @@ def test_repeated_lines_match_all_pairs(spark):
     assert fuzzy_lines.repeated_lines(documents(spark, [])).count() == 0
 
 
-def test_line_shingles_are_all_runs_of_five_characters():
-    lines = ["ab cdef", "人口 x", "人口🙂人口人口", "abcde", "x"]
-    assert [fuzzy_lines.line_shingles(x) for x in lines] == [{x[i:i + 5] for i in range(max(1, len(x) - 4))} for x in lines]
+def test_lines_are_compared_by_all_runs_of_five_characters():
+    lines = ["ab cdef", "ab cdefg", "人口 x", "人口🙂人口人口", "人口🙂人口人口人口", "abcde", "x", "x" * 9, prose(1, 30), prose(1, 28)]
+    sets = [{x[i:i + 5] for i in range(max(1, len(x) - 4))} for x in lines]
+    assert [len(fuzzy_lines.line_shingles(x)) for x in lines] == [len(s) for s in sets]
+    for x, a in zip(lines, sets):
+        assert [fuzzy_lines.line_similarity(x, y) for y in lines] == [len(a & b) / len(a | b) for b in sets]
     # A line's sketch doesn't depend on the lines around it.
     alone = np.concatenate([fuzzy_lines.line_sketches([x]) for x in lines], axis=1)
     assert (fuzzy_lines.line_sketches(lines) == alone).all()
