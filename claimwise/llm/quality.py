@@ -12,10 +12,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimwise.llm.groups import saved
 from claimwise.llm.text_arrays import mixed, slices, words
+from claimwise.operators.relational import broadcast_if_small
+from claimwise.operators.stats import exact_quantiles
 
-#: Most labelled documents that a model is fitted to, and pairs drawn for each of them.
-SAMPLE, PAIRS = 4000, 16
+#: About so many labelled documents are compared with each other, and pairs drawn for each of them.
+TOGETHER, PAIRS = 4000, 16
+#: Documents of the rarer label go to several such groups, so that each has about so many of them at least.
+LEAST = 40
 #: Texts of one label score above this, of the other below.
 CUT = 0.3
 #: Character pairs are told apart by so many bits of their hash.
@@ -74,6 +79,11 @@ def features(texts: Sequence[str]) -> np.ndarray:
     return out
 
 
+def values(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of each row of features.  It doesn't depend on the rows around it, as that of ``@`` can."""
+    return (rows * weights).sum(1)
+
+
 @dataclass
 class QualityModel:
     """The weight of each feature, and the score that separates the labels."""
@@ -84,22 +94,18 @@ class QualityModel:
 
     def score(self, texts: Sequence[str]) -> np.ndarray:
         """Score of each text, from 0 to 1; CUT is the quantile of scores that the label's share gives."""
-        value = (features(texts).astype(np.float64) @ self.weights - self.cut) / self.scale
+        value = (values(features(texts), self.weights) - self.cut) / self.scale
         return 1 / (1 + np.exp(-np.clip(value + np.log(CUT / (1 - CUT)), -30, 30)))
 
 
-def fit(rows: np.ndarray, good: np.ndarray) -> QualityModel:
-    """Bradley-Terry scores from pairs of a good and a bad document.
+def fit(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Weights of the features, from pairs of a good and a bad document; there is at least one of both.
 
     The chance that one text is preferred to another is the logistic function
     of the difference of their scores, which are linear in the features.  The
-    weights minimise the logistic loss over all pairs, with a ridge.  The
-    quantile of scores with as many rows below as are bad is the threshold.
+    weights minimise the logistic loss over all pairs, with a ridge.
     """
     up, down = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(up) or not len(down):
-        # Nothing to prefer: all texts score alike, on the side of the only label, and as good ones without any.
-        return QualityModel(np.zeros(rows.shape[1]), 1.0 if len(down) else -1.0, 1.0)
     mean, spread = rows.mean(0), rows.std(0) + 1e-3
     x = ((rows - mean) / spread).astype(np.float64)
     random = np.random.default_rng(0)
@@ -114,32 +120,62 @@ def fit(rows: np.ndarray, good: np.ndarray) -> QualityModel:
         pull = np.bincount(better, doubt, len(x)) - np.bincount(worse, doubt, len(x))
         new = ahead + step * (x.T @ pull / pairs - RIDGE * ahead)
         weights, speed = new, new - weights
-    score = x @ weights
-    ranked = np.sort(score)
-    cut = ranked[len(down) - 1:len(down) + 1].mean()
-    raw = weights / spread
-    return QualityModel(raw, float(cut + mean @ raw), float(score.std() + 1e-9) / 4)
+    return weights / spread
+
+
+def mean_weights(rows: DataFrame, count: dict[bool, int], together: int) -> np.ndarray:
+    """The mean of the weights fitted to groups of about ``together`` of ``rows``, each row in one group at least."""
+    groups = -(-sum(count.values()) // together)
+    copies = {label: min(groups, -(-LEAST * groups // n)) for label, n in count.items()}
+    copy = F.explode(F.sequence(F.lit(1), F.when(F.col("good"), copies[True]).otherwise(copies[False])))
+    dealt = rows.withColumn("copy", copy).withColumn("part", F.pmod(F.xxhash64("doc_id") + F.col("copy"), F.lit(groups)))
+
+    def fitted(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["doc_id", "good", "h"])
+        good = part["good"].to_numpy(bool)
+        found = [fit(np.stack(part["features"]), good)] if 0 < good.sum() < len(good) else []
+        return pd.DataFrame({"weights": found})
 
+    each = dealt.groupBy("part").applyInPandas(fitted, "weights array<double>").select(F.posexplode("weights").alias("n", "w"))
+    # Sums of decimals don't depend on their order, so every run gives the same weights.
+    mean = each.groupBy("n").agg(F.avg(F.col("w").cast("decimal(28,12)")).alias("w")).orderBy("n").collect()
+    return np.array([float(r.w) for r in mean])
 
-def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> QualityModel:
+
+def train(docs: DataFrame, labels: DataFrame, together: int = TOGETHER) -> QualityModel:
     """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 is good, 0 is not, null doesn't count).
 
-    At most ``most`` labels are learned from, those with the smallest hash of
-    their doc_id, so that every run takes the same.  Texts are turned into
-    features where they lie; the driver gets these numbers only.
+    Every labelled document is learned from.  They are dealt by the hash of
+    their doc_id to groups of about ``together``, weights are fitted to each
+    group where it lies, and the model has their mean.  The threshold is the
+    quantile of all labelled documents' scores with as many of them below as
+    are bad.
     """
-    chosen = labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality").orderBy(
-        F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
-
     @F.pandas_udf("array<float>")
     def described(text: pd.Series) -> pd.Series:
         return pd.Series(list(features(text.tolist())))
 
-    text = described(F.coalesce("text", F.lit(""))).alias("features")
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", text).collect()
-    rows.sort(key=lambda r: (r.doc_id, r.quality, r.features))
-    found = np.array([r.features for r in rows], np.float32).reshape(len(rows), STATISTICS + (1 << BITS))
-    return fit(found, np.array([r.quality == 1 for r in rows], bool))
+    known = labels.filter("quality is not null and doc_id is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
+    text = F.coalesce("text", F.lit(""))
+    rows = saved(docs.select("doc_id", text.alias("text")).join(broadcast_if_small(known), "doc_id").select(
+        "doc_id", "good", F.xxhash64("text").alias("h"), described("text").alias("features")), "labelled-features")
+    count = {r.good: r.n for r in rows.groupBy("good").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(count) < 2:
+        # Nothing to prefer: all texts score alike, on the side of the only label, and as good ones without any.
+        return QualityModel(np.zeros(STATISTICS + (1 << BITS)), 1.0 if False in count else -1.0, 1.0)
+    weights = mean_weights(rows, count, together)
+
+    @F.pandas_udf("double")
+    def value(features: pd.Series) -> pd.Series:
+        return pd.Series(values(np.stack(features), weights) if len(features) else [], dtype=float)
+
+    found = saved(rows.select(F.lit(0).alias("all"), value("features").alias("value")), "labelled-scores")
+    # Halfway between the last score of as many as are bad and the next one.
+    share = (count[False] - 0.5) / (sum(count.values()) - 1)
+    cut = exact_quantiles(found, "all", "value", [share]).first()["quantile"]
+    exact = F.col("value").cast("decimal(18,6)")
+    mean, square = map(float, found.agg(F.avg(exact), F.avg(exact * exact)).first())
+    return QualityModel(weights, cut, (max(square - mean**2, 0) ** 0.5 + 1e-9) / 4)
 
 
 def scored(docs: DataFrame, model: QualityModel) -> DataFrame:

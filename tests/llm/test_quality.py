@@ -53,3 +53,21 @@ def test_without_both_labels_nothing_is_preferred(spark):
         model = quality.train(docs, spark.createDataFrame(labels, LABELS))
         assert {r.predicted for r in quality.scored(docs, model).collect()} == {side}
     assert quality.scored(docs.limit(0), model).collect() == []
+
+
+def test_every_label_counts(spark):
+    # Made-up texts whose labels say nothing: the threshold alone gives as many low scores as there are bad labels.
+    r = random.Random(6)
+    texts = [" ".join(r.choice(["old", "mill", "river", "Stone", "by", "the", "1,200"]) for _ in range(12)) for _ in range(4600)]
+    bad = [r.random() < 0.3 for _ in texts]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    model = quality.train(docs, spark.createDataFrame([(i, int(not b)) for i, b in enumerate(bad)], LABELS))
+    assert quality.scored(docs, model).filter("predicted = 0").count() == sum(bad)
+
+
+def test_a_rare_label_meets_all_groups(spark):
+    good, bad = corpus()
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate([*good, *bad])], DOCS)
+    labels = spark.createDataFrame([(i, int(i < 120)) for i in range(123)], LABELS)
+    rows = quality.scored(docs, quality.train(docs, labels, together=15)).collect()
+    assert all(r.predicted == (r.doc_id < 120) for r in rows)
