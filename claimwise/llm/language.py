@@ -124,7 +124,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         langs, score = shared.value.predict([t if isinstance(t, str) else None for t in text])
         return pd.DataFrame({"lang_pred": langs, "score": score})
 
-    found = docs.withColumn("__found", predicted("text"))
+    # As a deterministic function it would run twice for a caller who filters by its result.
+    found = docs.withColumn("__found", predicted.asNondeterministic()("text"))
     return found.withColumns({"lang_pred": F.col("__found.lang_pred"), "score": F.col("__found.score")}).drop("__found")
 
 

@@ -32,3 +32,9 @@ def test_documents_stay_when_no_language_is_known(spark):
     docs = spark.createDataFrame([(i, t, None, "a", None) for i, t in enumerate(texts)], SCHEMA)
     left = corpus_pipeline.known_language(spark, docs, "").collect()
     assert {(r.doc_id, r.lang) for r in left} == {(0, "und"), (4, "und")}
+
+
+def test_the_language_of_a_text_is_told_once(spark):
+    docs = spark.createDataFrame([(i, f"some words {i}", "en", "a", None) for i in range(9)], SCHEMA)
+    plan = corpus_pipeline.known_language(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
