@@ -173,7 +173,7 @@ def train(docs: DataFrame, labels: DataFrame, together: int = TOGETHER) -> Quali
     # Halfway between the last score of as many as are bad and the next one.
     share = (count[False] - 0.5) / (sum(count.values()) - 1)
     cut = exact_quantiles(found, "all", "value", [share]).first()["quantile"]
-    exact = F.col("value").cast("decimal(18,6)")
+    exact = F.col("value").cast("decimal(18,9)")
     mean, square = map(float, found.agg(F.avg(exact), F.avg(exact * exact)).first())
     return QualityModel(weights, cut, (max(square - mean**2, 0) ** 0.5 + 1e-9) / 4)
 
