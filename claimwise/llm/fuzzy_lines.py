@@ -7,7 +7,8 @@ else runs as DataFrame expressions.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ SIMILARITY = 0.8
 MOST_APART = 18
 #: Characters turned into arrays at once: so many that the arrays stay in a core's cache.
 BATCH_CHARS = 100_000
+BLANKS = " \t\r\f\v"
 SKETCH = [f"k{b}" for b in range(BANDS)] + ["low", "high"]
 
 
@@ -80,7 +82,10 @@ def line_sketches(lines: Sequence[str]) -> np.ndarray:
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that isn't blank: its place (doc_id, line_no), trimmed text and 128-bit hash."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r\f\v"))).filter("line <> ''")
+    # Trimming walks through a whole line, looking at its ends doesn't.
+    line = F.col("line")
+    blank_end = reduce(or_, [line.startswith(c) | line.endswith(c) for c in BLANKS])
+    lines = lines.withColumn("line", F.when(blank_end, F.btrim("line", F.lit(BLANKS))).otherwise(line)).filter("line <> ''")
     return lines.withColumns({"h": F.xxhash64("line"), "g": F.xxhash64(F.lit("line"), "line")})
 
 
@@ -129,7 +134,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     def texts(ids: DataFrame) -> DataFrame:
         # Written, so that its real size decides whether it goes to the lines or all lines are shuffled.
         wanted = saved(lines.select("id", "h", "g", "doc_id").join(ids, "id", "left_semi"), "compared-lines")
-        return _lines(docs).join(broadcast_if_small(wanted), ["doc_id", "h", "g"]).select(
+        read = docs.join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
+        return _lines(read).join(broadcast_if_small(wanted), ["doc_id", "h", "g"]).select(
             "id", F.col("line").alias("content")).dropDuplicates(["id"])
 
     member = linked_components(lines.select("id", "keys", "about"), texts, alike, can_be_alike)
@@ -150,7 +156,8 @@ def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     out = dropped.groupBy("doc_id").agg(F.collect_list("line_no").alias("__out")).withColumnRenamed("doc_id", "__id")
     lines = F.split("text", "\n")
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__out"))
-    text = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
+    # As an element of an array the split text is made once, not again for every line that stays.
+    text = F.transform(F.array(lines), lambda own: F.array_join(F.transform(stay, lambda i: F.get(own, i)), "\n"))[0]
     joined = docs.join(out, F.col("doc_id") == F.col("__id"), "left")
     changed = F.when(F.col("__out").isNull(), F.col("text")).otherwise(text)
     return joined.withColumn("text", changed).select(*docs.columns)

@@ -140,6 +140,20 @@ def test_repeated_lines_match_all_pairs(spark):
     assert fuzzy_lines.repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_many_lines_leave_a_long_document(spark):
+    # Splitting the text again for each line that stays would take minutes.
+    docs = documents(spark, ["\n".join(f" line {i}" for i in range(60_000))])
+    dropped = spark.range(0, 60_000, 2).selectExpr("0L as doc_id", "cast(id as int) as line_no")
+    left = fuzzy_lines.without_lines(docs, dropped).first().text
+    assert left == "\n".join(f" line {i}" for i in range(1, 60_000, 2))
+
+
+def test_white_space_around_lines_does_not_count(spark):
+    texts = ["a made-up line", *(x for c in " \t\r\f\v" for x in (f"{c}a made-up line", f"a made-up line{c}")), " \t\r\f\v"]
+    gone = fuzzy_lines.repeated_lines(documents(spark, texts)).collect()
+    assert sorted((x.doc_id, x.kept_doc_id) for x in gone) == [(i, 0) for i in range(1, 11)]
+
+
 def test_lines_are_compared_by_all_runs_of_five_characters():
     lines = ["ab cdef", "ab cdefg", "人口 x", "人口🙂人口人口", "人口🙂人口人口人口", "abcde", "x", "x" * 9, prose(1, 30), prose(1, 28)]
     sets = [{x[i:i + 5] for i in range(max(1, len(x) - 4))} for x in lines]
