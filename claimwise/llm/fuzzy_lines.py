@@ -57,26 +57,38 @@ def line_sketches(lines: Sequence[str]) -> np.ndarray:
     """One column per line (none is empty): hashes of its 12 bands of 5 minima, and two rows of packed bits."""
     code = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
     size = np.array([len(x) for x in lines])
-    runs = np.maximum(size - WIDTH + 1, 1)
-    start, own = np.cumsum(runs) - runs, np.cumsum(size) - size
-    place = np.arange(runs.sum()) + np.repeat(own - start, runs)
-    padded, total = np.concatenate([code, np.zeros(WIDTH, np.uint32)]).astype(np.uint64), np.zeros(len(place), np.uint64)
+    end = np.cumsum(size)
+    start, n = end - size, len(code)
+    padded = np.concatenate([code, np.zeros(WIDTH, np.uint32)]).astype(np.uint64)
+    # The run from every character on, across the ends of lines; the wrong ones are replaced below.
+    total = padded[:n].copy()
+    for k in range(1, WIDTH):
+        total *= BASE
+        total += padded[k:k + n]
     # A shorter line is one shingle: nothing of the next line counts.
-    have = np.repeat(np.minimum(size, WIDTH), runs)
+    short = size < WIDTH
+    own = np.zeros(np.count_nonzero(short), np.uint64)
     for k in range(WIDTH):
-        total = total * BASE + np.where(k < have, padded[place + k], np.uint64(0))
+        own = own * BASE + np.where(k < size[short], padded[start[short] + k], np.uint64(0))
+    total[start[short]] = own
+    # No run starts at a line's last characters.  They repeat its last run, which changes no minimum.
+    last = np.maximum(end - WIDTH, start)
+    for k in range(1, WIDTH):
+        total[np.minimum(last + k, end - 1)] = total[last]
     value = (mixed(total, 1) >> np.uint64(32)).astype(np.uint32)
     # Multiples of a hash by odd numbers, modulo 2**32, put the shingles in as many different orders.
     factors = (mixed(np.arange(BANDS * ROWS, dtype=np.uint64), 2) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    out = np.zeros((BANDS + 2, len(lines)), np.uint64)
-    for b in range(BANDS):
-        key, bits = np.full(len(lines), b, np.uint64), out[BANDS + b * 2 // BANDS]
-        for factor in factors[b * ROWS:(b + 1) * ROWS]:
-            least = np.minimum.reduceat(value * factor, start).astype(np.uint64)
-            key = mixed(key * BASE + least, 3)
-            bits[:] = bits << np.uint64(2) | least >> np.uint64(5) & np.uint64(3)
-        out[b] = key
-    return out.view(np.int64)
+    ordered, least = np.empty_like(value), np.empty((BANDS * ROWS, len(lines)), np.uint32)
+    for factor, row in zip(factors, least):
+        np.minimum.reduceat(np.multiply(value, factor, out=ordered), start, out=row)
+    least = least.reshape(BANDS, ROWS, -1).astype(np.uint64)
+    key = np.arange(BANDS, dtype=np.uint64)[:, None]
+    for r in range(ROWS):
+        key = mixed(key * BASE + least[:, r], 3)
+    bits = np.zeros((2, len(lines)), np.uint64)
+    for two in np.moveaxis((least >> np.uint64(5) & np.uint64(3)).reshape(2, BANDS * ROWS // 2, -1), 1, 0):
+        bits = bits << np.uint64(2) | two
+    return np.concatenate([key, bits]).view(np.int64)
 
 
 def _lines(docs: DataFrame) -> DataFrame:

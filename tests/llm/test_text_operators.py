@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -165,6 +166,19 @@ def test_lines_are_compared_by_all_runs_of_five_characters():
     assert (fuzzy_lines.line_sketches(lines) == alone).all()
 
 
+def test_sketches_need_few_arrays_beside_their_lines():
+    # Every further array of a batch is another walk through memory for each line.
+    lines = [prose(i, 40) for i in range(300)]
+    fuzzy_lines.line_sketches(lines)
+    tracemalloc.start()
+    try:
+        fuzzy_lines.line_sketches(lines)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 45 * sum(map(len, lines))
+
+
 def test_near_equal_lines_share_a_band_and_most_packed_bits():
     # 2,000 pairs of made-up lines just above the least similarity.
     r, pairs = random.Random(5), []
